@@ -53,34 +53,47 @@ SPLIT_SPAN = 1_000_000
 def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                    carry: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
                    split_span: int = SPLIT_SPAN) -> DataFrame:
-    """Change rows of already valid, deduplicated writes.
+    """Change rows of valid writes (copies of a write allowed).
 
     Output: ``_change``, key, ``payload`` (the carried row), ``_version`` and ``_seq`` of the
     causing write, ``_sub`` (0, or 1 for the ``+U`` that follows a ``-U``) and ``carry``
     columns of the causing write.
+
+    Copies of a write are identical rows, so they are removed with ``distinct``, a hash
+    aggregate that first combines on the map side: a write copied many times is sent once
+    per task. A copy that differs anyway (in a carried column) is dropped by comparing each
+    row's position with the previous one's inside the window.
     """
     payload = list(payload)
     carry = [c for c in carry if c not in (key, OP, VERSION, SEQ, *payload)]
     base = writes.select(key, OP, VERSION, SEQ, *payload, *carry)
 
-    hot = (
-        base.groupBy(key).count().where(F.col("count") > hot_key_rows)
-        .select(key, F.lit(True).alias("_hot"))
-    )
-    tagged = (
-        base.join(F.broadcast(hot), on=key, how="left")
-        .withColumn("_sv", F.when(F.col("_hot"), F.col(VERSION)))
-        .withColumn("_ss", F.when(F.col("_hot"), F.expr(f"{SEQ} div {int(split_span)}")))
-        .drop("_hot")
+    hot = F.broadcast(
+        base.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key, F.lit(True).alias("_hot"))
     )
-    split = [key, "_sv", "_ss"]
-    state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload])
 
-    lagged = tagged.withColumn(
+    def with_split(df: DataFrame, how: str) -> DataFrame:
+        return (
+            df.join(hot, on=key, how=how)
+            .withColumn("_sv", F.when(F.col("_hot"), F.col(VERSION)))
+            .withColumn("_ss", F.when(F.col("_hot"), F.expr(f"{SEQ} div {int(split_span)}")))
+            .drop("_hot")
+        )
+
+    split = [key, "_sv", "_ss"]
+    state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload], F.col(VERSION), F.col(SEQ))
+    lagged = with_split(base.distinct(), "left").withColumn(
         "_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(VERSION, SEQ))
     )
+    lagged = lagged.where(
+        F.col("_prev").isNull()
+        | (F.col(f"_prev.{VERSION}") != F.col(VERSION))
+        | (F.col(f"_prev.{SEQ}") != F.col(SEQ))
+    )
+    # Last write of each split of a hot key, lagged to the split after it. Built from the hot
+    # keys' writes only (copies do not change a max_by), so it stays small.
     edges = (
-        tagged.where(F.col("_sv").isNotNull())
+        with_split(base, "inner")
         .groupBy(*split)
         .agg(F.max_by(state, F.struct(VERSION, SEQ)).alias("_end"))
         .withColumn("_edge", F.lag("_end").over(Window.partitionBy(key).orderBy("_sv", "_ss")))
@@ -127,10 +140,10 @@ def changes_between(writes: DataFrame, after: int | None = None, upto: int | Non
     if upto is not None:
         valid = valid.where(F.col(VERSION) <= upto)
     if after is None:
-        source = valid.dropDuplicates([key, VERSION, SEQ])
+        source = valid
     else:
         seed = last_writes(valid.where(F.col(VERSION) <= after), key, (OP, *payload, *carry))
-        tail = valid.where(F.col(VERSION) > after).dropDuplicates([key, VERSION, SEQ])
+        tail = valid.where(F.col(VERSION) > after)
         source = tail.select(seed.columns).unionByName(seed)
     changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span)
     if after is not None:
