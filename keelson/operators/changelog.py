@@ -50,6 +50,29 @@ HOT_KEY_ROWS = 1_000_000
 SPLIT_SPAN = 1_000_000
 
 
+def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_key_rows`` rows, marked for broadcast.
+
+    A map-side-combined count per key; at most ``rows / hot_key_rows`` keys qualify, which
+    bounds what is broadcast.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
+    return F.broadcast(counts.select(key, F.lit(True).alias("_hot")))
+
+
+def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span: int = SPLIT_SPAN,
+                   how: str = "left") -> DataFrame:
+    """Add split columns ``_sv`` and ``_ss``: null for ordinary keys, and for hot keys the
+    write batch and the ``_seq`` range of the row, so ``(key, _sv, _ss)`` cuts a hot key's
+    ordered history into contiguous pieces."""
+    return (
+        rows.join(hot, on=key, how=how)
+        .withColumn("_sv", F.when(F.col("_hot"), F.col(VERSION)))
+        .withColumn("_ss", F.when(F.col("_hot"), F.expr(f"{SEQ} div {int(split_span)}")))
+        .drop("_hot")
+    )
+
+
 def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                    carry: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
                    split_span: int = SPLIT_SPAN) -> DataFrame:
@@ -68,17 +91,10 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     carry = [c for c in carry if c not in (key, OP, VERSION, SEQ, *payload)]
     base = writes.select(key, OP, VERSION, SEQ, *payload, *carry)
 
-    hot = F.broadcast(
-        base.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key, F.lit(True).alias("_hot"))
-    )
+    hot = hot_keys(base, key, hot_key_rows)
 
     def with_split(df: DataFrame, how: str) -> DataFrame:
-        return (
-            df.join(hot, on=key, how=how)
-            .withColumn("_sv", F.when(F.col("_hot"), F.col(VERSION)))
-            .withColumn("_ss", F.when(F.col("_hot"), F.expr(f"{SEQ} div {int(split_span)}")))
-            .drop("_hot")
-        )
+        return split_hot_keys(df, hot, key, split_span, how)
 
     split = [key, "_sv", "_ss"]
     state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload], F.col(VERSION), F.col(SEQ))

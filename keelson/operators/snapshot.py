@@ -21,8 +21,9 @@ def last_writes(writes: DataFrame, key: str = "id", columns: Sequence[str] = (OP
                 order: Sequence[str] = ORDER) -> DataFrame:
     """One row per key: the key and ``columns`` of its last write by ``order``."""
     cols = [c for c in columns if c != key]
-    last = writes.groupBy(key).agg(F.max_by(F.struct(*cols, *order), F.struct(*order)).alias("_last"))
-    return last.select(key, *[F.col(f"_last.{c}").alias(c) for c in cols + [o for o in order if o not in cols]])
+    fields = cols + [o for o in order if o not in cols]
+    last = writes.groupBy(key).agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("_last"))
+    return last.select(key, *[F.col(f"_last.{c}").alias(c) for c in fields])
 
 
 def snapshot(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
