@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder configured as ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
@@ -27,8 +27,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/keelson/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the shared root with the SparkContext so ``DataFrame.checkpoint`` works."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")

@@ -1,0 +1,120 @@
+"""Streaming changelog of a keyed table with state per key.
+
+Row-based window functions do not run on streams, so each key keeps its last row as state:
+whether it is live, its carried row, and the position of the last write applied (deleted
+keys keep state too, so a later UPSERT is an insert). Within a micro-batch a key's writes are
+sorted and lagged with pandas; the first one lags to the state. Writes at or before the
+state's position are skipped, which makes a replayed micro-batch emit nothing twice.
+
+This requires every key's writes to arrive in order across micro-batches (write batches land
+whole and in order), and puts one key's writes of one micro-batch in one group, so the
+trigger's file or byte limit bounds a group. State grows with the number of keys; use the
+RocksDB state store for large tables.
+
+The carried row travels as one JSON string, so nullable integers and longs above 2^53 pass
+through pandas unchanged; it is decoded back to columns afterwards.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from keelson.schema import (
+    CHANGE,
+    DELETED,
+    INSERT,
+    OP,
+    PERSON,
+    SEQ,
+    SUB,
+    UPDATE_AFTER,
+    UPDATE_BEFORE,
+    UPSERT,
+    VERSION,
+)
+from keelson.sources.tables import is_valid_write
+
+STATE_SCHEMA = "live boolean, row string, version long, seq long"
+
+
+def _make_step():
+    """The per-key state function, built as a closure so it is shipped to workers by value."""
+
+    def changes_for_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        versions = pdf[VERSION].to_numpy()
+        seqs = pdf[SEQ].to_numpy()
+        order = np.lexsort((seqs, versions))
+        ops = pdf[OP].to_numpy(dtype=object)[order]
+        rows = pdf["_row"].to_numpy(dtype=object)[order]
+        versions, seqs = versions[order].tolist(), seqs[order].tolist()
+        if state.exists:
+            live, row, last_v, last_s = state.get
+        else:
+            live, row, last_v, last_s = False, None, None, None
+        kinds, carried, out_v, out_s, subs = [], [], [], [], []
+        for op, new_row, v, q in zip(ops, rows, versions, seqs):
+            # Skip copies of a write and writes applied in an earlier (or replayed) batch.
+            if last_v is not None and (v < last_v or (v == last_v and q <= last_s)):
+                continue
+            if op == UPSERT:
+                if live:
+                    kinds += [UPDATE_BEFORE, UPDATE_AFTER]
+                    carried += [row, new_row]
+                    out_v += [v, v]
+                    out_s += [q, q]
+                    subs += [0, 1]
+                else:
+                    kinds.append(INSERT)
+                    carried.append(new_row)
+                    out_v.append(v)
+                    out_s.append(q)
+                    subs.append(0)
+                live, row = True, new_row
+            else:
+                if live:
+                    kinds.append(DELETED)
+                    carried.append(row)
+                    out_v.append(v)
+                    out_s.append(q)
+                    subs.append(0)
+                live, row = False, None
+            last_v, last_s = v, q
+        if last_v is not None:
+            state.update((live, row, last_v, last_s))
+        if kinds:
+            yield pd.DataFrame(
+                {CHANGE: kinds, "key": [key[0]] * len(kinds), "row": carried, VERSION: out_v, SEQ: out_s, SUB: subs}
+            )
+
+    return changes_for_key
+
+def stream_changes(writes: DataFrame, key: str = "id", record: T.StructType = PERSON,
+                   payload: Sequence[str] = ("name", "age", "score")) -> DataFrame:
+    """Change rows of a streaming DataFrame of raw keyed writes (no watermark: nothing is late).
+
+    Output columns: ``_change``, key, ``payload``, ``_version``, ``_seq``, ``_sub``, with the
+    same rows the batch changelog gives for the same writes, however they are split into
+    micro-batches.
+    """
+    payload_type = T.StructType([record[c] for c in payload])
+    valid = writes.where(is_valid_write(key)).select(
+        key, OP, VERSION, SEQ, F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}).alias("_row")
+    )
+    key_type = record[key].dataType.simpleString()
+    out_schema = f"{CHANGE} string, key {key_type}, row string, {VERSION} long, {SEQ} long, {SUB} int"
+    changes = valid.groupBy(key).applyInPandasWithState(
+        _make_step(), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    decoded = F.from_json("row", payload_type)
+    return changes.select(
+        CHANGE, F.col("key").alias(key), *[decoded[c].alias(c) for c in payload], VERSION, SEQ, SUB
+    )
