@@ -31,9 +31,9 @@ def conform_positional(df: DataFrame, schema: T.StructType = PERSON,
 def requested_columns(df_columns: Sequence[str], requested: Sequence[str] | None,
                       record: T.StructType = PERSON) -> list[str]:
     """Requested names that the record has; unknown names are skipped with one warning."""
-    if requested is None:
-        return list(record.fieldNames())
     known = set(record.fieldNames()) & set(df_columns)
+    if requested is None:
+        return [c for c in record.fieldNames() if c in known]
     unknown = [c for c in requested if c not in known]
     if unknown:
         warnings.warn(f"skipping unknown projected fields {unknown}", stacklevel=2)
@@ -76,23 +76,26 @@ def tap(df: DataFrame, label: str) -> DataFrame:
     return df.observe(label, F.count(F.lit(1)).alias("rows"))
 
 
-def print_rows(df: DataFrame, line, label: str, to_stderr: bool = True) -> DataFrame:
+def print_rows(df: DataFrame, line, label: str, write=None) -> DataFrame:
     """Pass rows through and print each one's ``line`` under ``label`` where it is produced.
 
     Lines are printed by the tasks that produce them (in executor logs on a cluster), one
-    write per Arrow batch, so no row travels to the driver for printing. Output goes to
-    standard error unless ``to_stderr`` is false.
+    write per Arrow batch, so no row travels to the driver for printing. ``write`` receives
+    each batch's lines; by default they go to standard error.
     """
     marked = df.withColumn("_print_line", F.concat(F.lit(f"{label}> "), line))
     schema = df.schema
 
     def emit(batches):
-        out = sys.stderr if to_stderr else sys.stdout
+        out = write
+        if out is None:
+            def out(lines):
+                sys.stderr.write("\n".join(lines) + "\n")
+                sys.stderr.flush()
         for batch in batches:
             lines = batch.column("_print_line").to_pylist()
             if lines:
-                out.write("\n".join("null" if s is None else s for s in lines) + "\n")
-                out.flush()
+                out(["null" if s is None else s for s in lines])
             yield batch.drop_columns(["_print_line"])
 
     return marked.mapInArrow(emit, schema)

@@ -109,3 +109,26 @@ def render_record(spark: SparkSession, folder: str) -> DataFrame:
     rows = accepted_appends(read_table(spark, folder, "person_log"))
     lines = rows.select(VERSION, SEQ, F.concat(F.lit("Processed: "), render_person(processed_time=None)).alias("line"))
     return print_rows(lines, F.col("line"), "render")
+
+
+HOT_KEY_SHARE = 0.01
+HOT_KEY_REPORT_SQL = f"""
+WITH v AS ({VALID_WRITES_SQL}), c AS (SELECT id, count(*) AS writes FROM v GROUP BY id)
+SELECT id, CAST(writes AS BIGINT) AS writes, writes / (SELECT sum(writes) FROM c) AS share
+FROM c WHERE writes > {HOT_KEY_SHARE} * (SELECT sum(writes) FROM c)
+"""
+
+
+def hot_key_report(spark: SparkSession, folder: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys whose valid writes (each write once) exceed ``share`` of all valid writes.
+
+    These are the keys a per-key window would load onto a single task; the changelog splits
+    such keys by write batch. Counting is a map-side-combined aggregate; only the total
+    count comes back to the driver.
+    """
+    positions = valid_writes(read_table(spark, folder, "person_writes")).select("id", VERSION, SEQ)
+    counts = positions.groupBy("id").agg(F.count(F.lit(1)).alias("writes"))
+    total = positions.count()
+    return counts.where(F.col("writes") > share * total).select(
+        "id", "writes", (F.col("writes") / F.lit(float(total))).alias("share")
+    )

@@ -173,6 +173,7 @@ class KeyedTable:
         self.key = key
         self.base = base
         self.buckets = buckets
+        self._base_max: int | None = None
 
     # reading -------------------------------------------------------------------------
     def own_writes(self) -> DataFrame | None:
@@ -191,9 +192,28 @@ class KeyedTable:
         return out
 
     def last_version(self) -> int:
-        """Highest ``_version`` written so far (0 for an empty table)."""
-        row = self.writes().agg(F.max(VERSION)).first()
-        return int(row[0]) if row[0] is not None else 0
+        """Highest ``_version`` written so far (0 for an empty table).
+
+        This table's own batches are found from the ``_version=N`` folder names, without
+        reading data; the read-only base is aggregated once per table object.
+        """
+        if self._base_max is None:
+            row = self.base.agg(F.max(VERSION)).first() if self.base is not None else None
+            self._base_max = int(row[0]) if row is not None and row[0] is not None else 0
+        return max([self._base_max, *self._own_versions()])
+
+    def _own_versions(self) -> list[int]:
+        if not path_exists(self.spark, self.location):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.location)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        versions = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{VERSION}="):
+                versions.append(int(name.split("=", 1)[1]))
+        return versions
 
     # writing -------------------------------------------------------------------------
     def append(self, rows: DataFrame, **_) -> None:

@@ -37,3 +37,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_folder("odd")
+
+
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_folder("sf0.001")
