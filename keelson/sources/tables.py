@@ -236,13 +236,11 @@ class KeyedTable:
     def delete(self, keys: DataFrame, version: int | None = None, seq: Column | None = None,
                batch: str | None = None) -> int:
         """Write a key-only DELETE for every non-null key of ``keys``; returns the version."""
-        tombstones = keys.where(F.col(self.key).isNotNull()).select(
-            *[
-                F.col(f.name) if f.name == self.key else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in self.record.fields
-            ],
-            *[c for c in (SEQ,) if c in keys.columns],
-        )
+        from keelson.functions.projection import project_tombstone
+
+        tombstones = project_tombstone(keys, self.record, self.key)
+        if SEQ in keys.columns and seq is None:
+            seq = F.lit(0)
         return self._write(tombstones, F.lit(DELETE), version, seq, batch)
 
     def write_ops(self, rows: DataFrame, version: int | None = None, seq: Column | None = None,
