@@ -22,7 +22,7 @@ broadcasting it safe.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,12 +61,20 @@ def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS)
 
 
 def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span: int = SPLIT_SPAN,
-                   how: str = "left") -> DataFrame:
+                   only_hot: bool = False) -> DataFrame:
     """Add split columns ``_sv`` and ``_ss``: null for ordinary keys, and for hot keys the
     write batch and the ``_seq`` range of the row, so ``(key, _sv, _ss)`` cuts a hot key's
-    ordered history into contiguous pieces."""
+    ordered history into contiguous pieces.
+
+    With ``only_hot`` the rows of ordinary keys are dropped by a left-semi join, which Spark
+    pushes below unions and below aggregates on the key, so upstream work shrinks to the hot
+    keys as well.
+    """
+    if only_hot:
+        narrowed = rows.join(hot.select(key), on=key, how="left_semi")
+        return narrowed.withColumn("_sv", F.col(VERSION)).withColumn("_ss", F.expr(f"{SEQ} div {int(split_span)}"))
     return (
-        rows.join(hot, on=key, how=how)
+        rows.join(hot, on=key, how="left")
         .withColumn("_sv", F.when(F.col("_hot"), F.col(VERSION)))
         .withColumn("_ss", F.when(F.col("_hot"), F.expr(f"{SEQ} div {int(split_span)}")))
         .drop("_hot")
@@ -75,12 +83,14 @@ def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span:
 
 def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                    carry: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
-                   split_span: int = SPLIT_SPAN) -> DataFrame:
+                   split_span: int = SPLIT_SPAN,
+                   hot_writes: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Change rows of valid writes (copies of a write allowed).
 
     Output: ``_change``, key, ``payload`` (the carried row), ``_version`` and ``_seq`` of the
     causing write, ``_sub`` (0, or 1 for the ``+U`` that follows a ``-U``) and ``carry``
-    columns of the causing write.
+    columns of the causing write. ``hot_writes(hot)``, when given, returns the writes of the
+    keys in ``hot`` (a DataFrame of keys) more cheaply than filtering ``writes``.
 
     Copies of a write are identical rows, so they are removed with ``distinct``, a hash
     aggregate that first combines on the map side: a write copied many times is sent once
@@ -93,12 +103,12 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
 
     hot = hot_keys(base, key, hot_key_rows)
 
-    def with_split(df: DataFrame, how: str) -> DataFrame:
-        return split_hot_keys(df, hot, key, split_span, how)
+    def with_split(df: DataFrame, only_hot: bool) -> DataFrame:
+        return split_hot_keys(df, hot, key, split_span, only_hot)
 
     split = [key, "_sv", "_ss"]
     state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload], F.col(VERSION), F.col(SEQ))
-    lagged = with_split(base.distinct(), "left").withColumn(
+    lagged = with_split(base.distinct(), False).withColumn(
         "_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(VERSION, SEQ))
     )
     lagged = lagged.where(
@@ -108,8 +118,9 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     )
     # Last write of each split of a hot key, lagged to the split after it. Built from the hot
     # keys' writes only (copies do not change a max_by), so it stays small.
+    hot_base = base if hot_writes is None else hot_writes(hot).select(base.columns)
     edges = (
-        with_split(base, "inner")
+        with_split(hot_base, True)
         .groupBy(*split)
         .agg(F.max_by(state, F.struct(VERSION, SEQ)).alias("_end"))
         .withColumn("_edge", F.lag("_end").over(Window.partitionBy(key).orderBy("_sv", "_ss")))
@@ -155,13 +166,23 @@ def changes_between(writes: DataFrame, after: int | None = None, upto: int | Non
     valid = valid_writes(writes, key, dedupe=False)
     if upto is not None:
         valid = valid.where(F.col(VERSION) <= upto)
+    hot_writes = None
     if after is None:
         source = valid
     else:
-        seed = last_writes(valid.where(F.col(VERSION) <= after), key, (OP, *payload, *carry))
-        tail = valid.where(F.col(VERSION) > after)
+        columns = (OP, *payload, *carry)
+        history, tail = valid.where(F.col(VERSION) <= after), valid.where(F.col(VERSION) > after)
+        seed = last_writes(history, key, columns)
         source = tail.select(seed.columns).unionByName(seed)
-    changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span)
+
+        def hot_writes(hot: DataFrame) -> DataFrame:
+            # Narrow to the hot keys before the seed aggregate, not after it.
+            def narrow(df):
+                return df.join(hot.select(key), on=key, how="left_semi")
+            hot_seed = last_writes(narrow(history), key, columns)
+            return narrow(tail).select(seed.columns).unionByName(hot_seed)
+
+    changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span, hot_writes)
     if after is not None:
         changes = changes.where(F.col(VERSION) > after)
     return changes

@@ -45,7 +45,7 @@ def feed_problems(feed: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_
 
     order = F.struct(VERSION, SEQ)
     per_split = (
-        split_hot_keys(feed.select(key, CHANGE, VERSION, SEQ), hot, key, split_span, "inner")
+        split_hot_keys(feed.select(key, CHANGE, VERSION, SEQ), hot, key, split_span, only_hot=True)
         .groupBy(*split)
         .agg(
             F.min_by(CHANGE, order).alias("_first"),

@@ -47,3 +47,10 @@ def test_udf_process_matches_brute_force(spark, sf001):
     changes = cl.changelog(read_table(spark, sf001, "person_writes")).collect()
     brute = Counter(tuple(_norm(v) for v in e.values()) for c in changes for e in score_events(c.asDict()))
     assert got == brute
+
+
+def test_feed_validation_with_split_keys_matches(spark, odd):
+    from keelson.operators.feed import feed_problems
+
+    feed = read_table(spark, odd, "person_changes")
+    assert spark_rows(feed_problems(feed)) == spark_rows(feed_problems(feed, hot_key_rows=2, split_span=3))

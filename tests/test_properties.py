@@ -86,3 +86,13 @@ def test_hot_key_split_changes_nothing(spark, history):
     plain = sorted(map(tuple, cl.changelog(w).select(*cols).fillna(-1.0).collect()), key=str)
     split = sorted(map(tuple, cl.changelog(w, hot_key_rows=1, split_span=2).select(*cols).fillna(-1.0).collect()), key=str)
     assert plain == split
+
+
+@SETTINGS
+@given(history=histories, cut=st.integers(0, 4))
+def test_hot_key_split_from_a_cut_changes_nothing(spark, history, cut):
+    w = build(spark, history)
+    cols = ["_change", "id", "score", "_version", "_seq", "_sub"]
+    plain = sorted(map(tuple, cl.changes_between(w, after=cut).select(*cols).fillna(-1.0).collect()), key=str)
+    split = cl.changes_between(w, after=cut, hot_key_rows=1, split_span=1).select(*cols).fillna(-1.0)
+    assert plain == sorted(map(tuple, split.collect()), key=str)
