@@ -59,7 +59,7 @@ PERSON_TEMPLATE = "Person{id=%s, name='%s', age=%s, score=%s, processedTime=%s}"
 def render_person(id_: Column | str = "id", name: Column | str = "name", age: Column | str = "age",
                   score: Column | str = "score", processed_time: Column | str | None = "processed_time",
                   label: str | None = None) -> Column:
-    """Printable record text, for example ``Person{id=1, name='Jark', age=45, score=95.5, processedTime=null}``.
+    """Printable record text, for example ``Person{id=1, name='Arlo', age=45, score=95.5, processedTime=null}``.
 
     ``%s`` prints null as ``null`` and doubles as Java does (``99.0``, ``1.0E7``, ``NaN``),
     so no value makes the whole line null. ``label`` is put in front, followed by ``: ``.

@@ -12,11 +12,11 @@ def writes(spark: SparkSession, rows) -> DataFrame:
 
 # The three persons of the walkthrough, then two updates: id 1 gets score 99.0, id 2 age 53.
 SEED = [
-    (1, "Jark", 45, 95.5, "UPSERT", 1, 1),
-    (2, "Giannis", 52, 87.2, "UPSERT", 1, 2),
-    (3, "Mehul", 60, 92.8, "UPSERT", 1, 3),
-    (1, "Jark", 45, 99.0, "UPSERT", 2, 1),
-    (2, "Giannis", 53, 87.2, "UPSERT", 3, 1),
+    (1, "Arlo", 45, 95.5, "UPSERT", 1, 1),
+    (2, "Bexa", 52, 87.2, "UPSERT", 1, 2),
+    (3, "Cato", 60, 92.8, "UPSERT", 1, 3),
+    (1, "Arlo", 45, 99.0, "UPSERT", 2, 1),
+    (2, "Bexa", 53, 87.2, "UPSERT", 3, 1),
 ]
 
 NAN = float("nan")
