@@ -66,13 +66,17 @@ def column_ddl(columns) -> str:
 
 def create_declared_tables(spark: SparkSession, catalog: DataFrame, location: str,
                            database: str = "keelson") -> list[str]:
-    """Create every declared table empty, as a Parquet table in ``database``.
+    """Create every declared table empty, as a Parquet table in ``database`` stored below
+    ``location``.
 
-    The key columns, kind and bucket count are kept as table properties, which the table
+    Tables are external: replacing a declaration drops only the catalog entry, never data
+    written earlier. The key columns, kind and bucket count are kept as table properties, which the table
     writers read to refuse operations the kind does not allow. Declarations are a handful of
     rows, so they are read on the driver and issued as DDL one table at a time.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
+    from keelson.session import shared_root
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_root(spark)}/keelson/catalog/{database}.db'")
     created = []
     for decl in catalog.select("table_name", "kind", "key_columns", "bucket_num", "columns", "comment").collect():
         name = f"{database}.{decl['table_name']}"
@@ -87,7 +91,7 @@ def create_declared_tables(spark: SparkSession, catalog: DataFrame, location: st
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(
             f"CREATE TABLE {name} ({column_ddl(decl['columns'])}) USING parquet"
-            f"{comment_sql} TBLPROPERTIES ({prop_sql})"
+            f" LOCATION '{location}/{decl['table_name']}'{comment_sql} TBLPROPERTIES ({prop_sql})"
         )
         created.append(name)
     return created
