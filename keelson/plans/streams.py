@@ -15,7 +15,7 @@ from keelson.plans.jobs import (
     target_snapshot,
 )
 from keelson.plans.feeds import JOB_REPLICATE_FEED_SQL
-from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_EARLIEST_SQL
+from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_EARLIEST_SQL, SCAN_FULL_SQL
 from keelson.plans.sql import ACCEPTED_LOG_SQL
 from keelson.schema import CHANGE, PERSON_FEED
 from keelson.session import run_folder
@@ -110,3 +110,21 @@ def udf_process(spark: SparkSession, folder: str, fn=score_events) -> DataFrame:
     zero or more person rows per change."""
     changes = cl.changelog(read_table(spark, folder, "person_writes"))
     return process_rows(changes, fn, "id bigint, name string, age int, score double")
+
+
+SCAN_FULL_STREAM_SQL = SCAN_FULL_SQL
+
+
+def scan_full_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The *full* start position as a stream: the snapshot at the cut saved by the
+    ``scan_full`` job as ``+I`` rows, then every later change, written exactly once to a
+    change table under a checkpoint."""
+    from keelson.streaming.scans import start_keyed_scan
+
+    run = run_folder(spark, "scan_full_stream")
+    history = read_table(spark, folder, "person_writes")
+    source = stream_table(spark, folder, "person_writes", history.schema)
+    cut = saved_cut(spark, folder, "scan_full")
+    start_keyed_scan(spark, source, history, f"{run}/person_changes_full", f"{run}/checkpoint", "full",
+                     cut=cut, query_name="scan_full_stream").awaitTermination()
+    return spark.read.parquet(f"{run}/person_changes_full").select(*CHANGE_COLUMNS)

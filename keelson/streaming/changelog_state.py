@@ -55,13 +55,14 @@ def _make_step():
         order = np.lexsort((seqs, versions))
         ops = pdf[OP].to_numpy(dtype=object)[order]
         rows = pdf["_row"].to_numpy(dtype=object)[order]
+        metas = pdf["_meta"].to_numpy(dtype=object)[order]
         versions, seqs = versions[order].tolist(), seqs[order].tolist()
         if state.exists:
             live, row, last_v, last_s = state.get
         else:
             live, row, last_v, last_s = False, None, None, None
-        kinds, carried, out_v, out_s, subs = [], [], [], [], []
-        for op, new_row, v, q in zip(ops, rows, versions, seqs):
+        kinds, carried, out_v, out_s, subs, out_meta = [], [], [], [], [], []
+        for op, new_row, v, q, meta in zip(ops, rows, versions, seqs, metas):
             # Skip copies of a write and writes applied in an earlier (or replayed) batch.
             if last_v is not None and (v < last_v or (v == last_v and q <= last_s)):
                 continue
@@ -72,12 +73,14 @@ def _make_step():
                     out_v += [v, v]
                     out_s += [q, q]
                     subs += [0, 1]
+                    out_meta += [meta, meta]
                 else:
                     kinds.append(INSERT)
                     carried.append(new_row)
                     out_v.append(v)
                     out_s.append(q)
                     subs.append(0)
+                    out_meta.append(meta)
                 live, row = True, new_row
             else:
                 if live:
@@ -86,35 +89,44 @@ def _make_step():
                     out_v.append(v)
                     out_s.append(q)
                     subs.append(0)
+                    out_meta.append(meta)
                 live, row = False, None
             last_v, last_s = v, q
         if last_v is not None:
             state.update((live, row, last_v, last_s))
         if kinds:
             yield pd.DataFrame(
-                {CHANGE: kinds, "key": [key[0]] * len(kinds), "row": carried, VERSION: out_v, SEQ: out_s, SUB: subs}
+                {CHANGE: kinds, "key": [key[0]] * len(kinds), "row": carried, VERSION: out_v, SEQ: out_s, SUB: subs,
+                 "meta": out_meta}
             )
 
     return changes_for_key
 
 def stream_changes(writes: DataFrame, key: str = "id", record: T.StructType = PERSON,
-                   payload: Sequence[str] = ("name", "age", "score")) -> DataFrame:
+                   payload: Sequence[str] = ("name", "age", "score"), carry: Sequence[str] = ()) -> DataFrame:
     """Change rows of a streaming DataFrame of raw keyed writes (no watermark: nothing is late).
 
-    Output columns: ``_change``, key, ``payload``, ``_version``, ``_seq``, ``_sub``, with the
-    same rows the batch changelog gives for the same writes, however they are split into
-    micro-batches.
+    Output columns: ``_change``, key, ``payload``, ``_version``, ``_seq``, ``_sub`` and the
+    ``carry`` columns of the causing write, with the same rows the batch changelog gives for
+    the same writes, however they are split into micro-batches.
     """
     payload_type = T.StructType([record[c] for c in payload])
+    carry = [c for c in carry if c not in (key, OP, VERSION, SEQ, *payload)]
+    carry_type = T.StructType([writes.schema[c] for c in carry])
     valid = writes.where(is_valid_write(key)).select(
-        key, OP, VERSION, SEQ, F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}).alias("_row")
+        key, OP, VERSION, SEQ,
+        F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}).alias("_row"),
+        (F.to_json(F.struct(*carry), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+         if carry else F.lit(None).cast("string")).alias("_meta"),
     )
     key_type = record[key].dataType.simpleString()
-    out_schema = f"{CHANGE} string, key {key_type}, row string, {VERSION} long, {SEQ} long, {SUB} int"
+    out_schema = f"{CHANGE} string, key {key_type}, row string, {VERSION} long, {SEQ} long, {SUB} int, meta string"
     changes = valid.groupBy(key).applyInPandasWithState(
         _make_step(), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     decoded = F.from_json("row", payload_type)
+    meta = F.from_json("meta", carry_type, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return changes.select(
-        CHANGE, F.col("key").alias(key), *[decoded[c].alias(c) for c in payload], VERSION, SEQ, SUB
+        CHANGE, F.col("key").alias(key), *[decoded[c].alias(c) for c in payload], VERSION, SEQ, SUB,
+        *[meta[c].alias(c) for c in carry],
     )

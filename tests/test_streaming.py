@@ -132,3 +132,33 @@ def test_checkpointed_upsert_keeps_cut_and_is_exactly_once(spark, sf0001):
         "id", "name", "age", (F.col("score") + 0.1).alias("score"), F.lit(5).cast("long").alias("processed_time"))
     assert spark_rows(got) == spark_rows(want)
     assert os.path.exists(f"{ck}-start.json")
+
+
+@pytest.mark.parametrize("start", ["earliest", "full", "latest", "timestamp"])
+def test_keyed_scan_streams_equal_batch_scans(spark, sf0001, start):
+    from datetime import datetime
+
+    from keelson.streaming.scans import start_keyed_scan
+
+    writes = read_table(spark, sf0001, "person_writes")
+    tmp = scratch()
+    src, target, ck = f"{tmp}/src", f"{tmp}/changes", f"{tmp}/ck"
+    since = datetime(2025, 6, 20)
+    stage(writes, src, 2, F.col("_version") <= 300)
+
+    def run(cut):
+        source = spark.readStream.schema(writes.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        history = spark.read.schema(writes.schema).parquet(src)
+        start_keyed_scan(spark, source, history, target, ck, start, cut=cut, since=since).awaitTermination()
+
+    run(cut=250 if start == "full" else None)
+    stage(writes, src, 2, F.col("_version") > 300)
+    run(cut=None)
+    got = spark.read.parquet(target).select(*CHANGE_COLS)
+    want = {
+        "earliest": lambda: cl.changelog(writes),
+        "full": lambda: cl.scan_full(writes, 250),
+        "latest": lambda: cl.scan_latest(writes, 300),
+        "timestamp": lambda: cl.scan_since(writes, since),
+    }[start]().select(*CHANGE_COLS)
+    assert spark_rows(got) == spark_rows(want)
