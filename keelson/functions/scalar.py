@@ -18,6 +18,13 @@ def now_ms(clock_ms: int | None = None) -> Column:
     return F.lit(int(clock_ms)).cast("long")
 
 
+def as_timestamp(value) -> Column:
+    """A timestamp literal from epoch microseconds (int) or a datetime."""
+    if isinstance(value, int):
+        return F.timestamp_micros(F.lit(value))
+    return F.lit(value).cast("timestamp")
+
+
 def stamp_processed_time(df: DataFrame, clock_ms: int | None = None, column: str = "processed_time") -> DataFrame:
     """Set ``processed_time`` to the processing clock (epoch ms)."""
     return df.withColumn(column, now_ms(clock_ms))

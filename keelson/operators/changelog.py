@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.scalar import as_timestamp
 from keelson.operators.snapshot import last_writes
 from keelson.schema import (
     CHANGE,
@@ -217,13 +218,14 @@ def scan_latest(writes: DataFrame, cut: int, key: str = "id", payload: Sequence[
 
 def scan_since(writes: DataFrame, start_ts, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                **split) -> DataFrame:
-    """Start position *timestamp*: changes whose causing write has ``_ts >= start_ts``.
+    """Start position *timestamp*: changes whose causing write has ``_ts >= start_ts``
+    (a datetime, or epoch microseconds).
 
     Write time is not ordered with position (late writes exist), so no history can be
     skipped: the changelog is derived in full and filtered on the causing write's ``_ts``.
     """
     changes = changelog(writes, key, payload, carry=(TS,), **split)
-    return changes.where(F.col(TS) >= F.lit(start_ts).cast("timestamp"))
+    return changes.where(F.col(TS) >= as_timestamp(start_ts))
 
 
 def change_counts(writes: DataFrame, key: str = "id", **split) -> DataFrame:

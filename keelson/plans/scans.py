@@ -17,6 +17,7 @@ from keelson.operators import changelog as cl
 from keelson.operators import snapshot as sn
 from keelson.plans.sql import ACCEPTED_LOG_SQL, CHANGELOG_SQL, snapshot_sql
 from keelson.schema import CHANGE, PERSON_FIELDS, PERSON_OUT, SEQ, TS, VERSION
+from keelson.functions.scalar import as_timestamp
 from keelson.sources.catalog import saved_cut, start_time
 from keelson.sources.tables import accepted_appends, read_table
 
@@ -203,7 +204,7 @@ SCAN_LOG_TIMESTAMP_SQL = (
 def scan_log_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted person log rows written at or after the ``scan_timestamp`` start time."""
     t = start_time(spark, folder, "scan_timestamp")
-    rows = read_table(spark, folder, "person_log").where(F.col(TS) >= F.lit(t).cast("timestamp"))
+    rows = read_table(spark, folder, "person_log").where(F.col(TS) >= as_timestamp(t))
     return accepted_appends(rows).select(*LOG_COLUMNS)
 
 

@@ -33,9 +33,14 @@ def saved_cut(spark: SparkSession, folder: str, job_name: str, run_id: int | Non
     return int(row["start_version"])
 
 
-def start_time(spark: SparkSession, folder: str, job_name: str):
-    """The start point of a ``timestamp`` job."""
-    return job_run(spark, folder, job_name)["start_ts"]
+def start_time(spark: SparkSession, folder: str, job_name: str) -> int:
+    """The start point of a ``timestamp`` job, in epoch microseconds (no time-zone round trip)."""
+    runs = read_table(spark, folder, "job_runs").where(F.col("job_name") == job_name)
+    row = runs.orderBy(F.col("run_id").desc()).select(F.unix_micros("start_ts")).first()
+    if row is None or row[0] is None:
+        raise LookupError(f"no recorded start time of {job_name!r}")
+    return int(row[0])
+
 
 
 def declared_columns(catalog: DataFrame) -> DataFrame:

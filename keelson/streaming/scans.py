@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators.apply import last_upserts
 from keelson.schema import CHANGE, INSERT, PERSON_PAYLOAD, SEQ, SUB, TS, VERSION
+from keelson.functions.scalar import as_timestamp
 from keelson.sources.tables import valid_writes
 from keelson.streaming.changelog_state import stream_changes
 from keelson.streaming.recovery import is_done, mark_done, saved_start
@@ -61,7 +62,7 @@ def start_keyed_scan(spark: SparkSession, source: DataFrame, history: DataFrame
     if start in ("full", "latest"):
         changes = changes.where(F.col(VERSION) > saved)
     elif start == "timestamp":
-        changes = changes.where(F.col(TS) >= F.lit(since).cast("timestamp"))
+        changes = changes.where(F.col(TS) >= as_timestamp(since))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         append_new_positions(batch, target, POSITION)
