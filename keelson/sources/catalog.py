@@ -106,3 +106,23 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """Properties of a declared table."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
     return {r["key"]: r["value"] for r in rows}
+
+
+def open_declared_table(spark: SparkSession, name: str):
+    """A writer for declared table ``name``: a ``LogTable`` or a ``KeyedTable`` by its kind.
+
+    The writer refuses what the kind does not allow (upserts and deletes on a log table,
+    appends on a keyed one) and writes below the table's location.
+    """
+    from pyspark.sql import types as T
+
+    from keelson.sources.tables import KeyedTable, LogTable
+
+    props = table_properties(spark, name)
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    location = next(r["data_type"] for r in detail if r["col_name"] == "Location")
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in spark.table(name).schema.fields])
+    if props.get("keelson.kind") == "keyed":
+        key = props["keelson.key"].split(",")[0]
+        return KeyedTable(spark, location, schema, key=key, buckets=int(props.get("keelson.buckets", "1")))
+    return LogTable(spark, location, schema)

@@ -19,6 +19,7 @@ def test_projection_reads_only_needed_columns(spark, sf001):
 def test_snapshot_combines_map_side_and_pushes_filters(spark, sf001):
     text = plan(snapshot(read_table(spark, sf001, "person_writes")))
     assert "partial_max_by" in text
+    assert text.count("Exchange hashpartitioning") == 1
     assert "PushedFilters: [In(_op, [DELETE,UPSERT]), IsNotNull(id)]" in text
     assert "Python" not in text and "ArrowEvalPython" not in text
 

@@ -52,3 +52,30 @@ def test_declared_tables_are_created_with_properties(spark, sf001):
     assert props["keelson.kind"] == "keyed" and props["keelson.key"] == "id" and props["keelson.buckets"] == "4"
     assert spark.table("keelson_test.person_log").columns == ["id", "name", "age", "score"]
     assert spark.table("keelson_test.person_writes").count() == 0
+
+
+def test_declared_tables_refuse_what_their_kind_does_not_allow(spark, sf001):
+    from keelson.sources.catalog import open_declared_table
+
+    create_declared_tables(spark, read_table(spark, sf001, "table_catalog"), scratch(), database="keelson_kinds")
+    rows = spark.createDataFrame([(1, "a", 2, 3.0)], "id bigint, name string, age int, score double")
+    log = open_declared_table(spark, "keelson_kinds.person_log")
+    keyed = open_declared_table(spark, "keelson_kinds.person_writes")
+    assert isinstance(log, LogTable) and isinstance(keyed, KeyedTable) and keyed.key == "id"
+    with pytest.raises(TableKindError):
+        log.upsert(rows)
+    with pytest.raises(TableKindError):
+        keyed.append(rows)
+    log.append(rows)
+    assert spark.read.parquet(log.location).count() == 1
+    assert keyed.upsert(rows) == 1
+    assert [tuple(r) for r in snapshot(keyed.writes()).collect()] == [(1, "a", 2, 3.0)]
+
+
+def test_append_mode_fails_on_a_retraction(spark):
+    from keelson.operators.apply import as_appends
+
+    changes = spark.createDataFrame([("+I", 1), ("-U", 1), ("+U", 1), ("-D", 1)], "_change string, id bigint")
+    assert as_appends(changes, ignore_deletes=True).count() == 2
+    with pytest.raises(Exception, match="retraction in append mode"):
+        as_appends(changes).collect()
