@@ -75,9 +75,10 @@ def create_declared_tables(spark: SparkSession, catalog: DataFrame, location: st
     ``location``.
 
     Tables are external: replacing a declaration drops only the catalog entry, never data
-    written earlier. The key columns, kind and bucket count are kept as table properties, which the table
-    writers read to refuse operations the kind does not allow. Declarations are a handful of
-    rows, so they are read on the driver and issued as DDL one table at a time.
+    written earlier. The key columns, kind and bucket count are kept as table properties;
+    :func:`open_declared_table` reads them to give a writer that refuses operations the kind
+    does not allow. Declarations are a handful of rows, so they are read on the driver and
+    issued as DDL one table at a time.
     """
     from keelson.session import shared_root
 
