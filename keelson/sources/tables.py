@@ -160,19 +160,22 @@ class KeyedTable:
 
     Each call to :meth:`upsert` or :meth:`delete` is one write batch with the next
     ``_version``; rows of one batch are ordered by ``_seq``. Stored writes are partitioned
-    by ``_version`` so readers that start from a version skip older files.
+    by ``_version`` so readers that start from a version skip older files. With
+    ``group_by_bucket`` (the default) each task writes its rows grouped by bucket of the key;
+    turning it off changes only the file layout.
     """
 
     kind = "keyed"
 
     def __init__(self, spark: SparkSession, location: str, record: T.StructType, key: str = "id",
-                 base: DataFrame | None = None, buckets: int = 4):
+                 base: DataFrame | None = None, buckets: int = 4, group_by_bucket: bool = True):
         self.spark = spark
         self.location = location
         self.record = record
         self.key = key
         self.base = base
         self.buckets = buckets
+        self.group_by_bucket = group_by_bucket
         self._base_max: int | None = None
 
     # reading -------------------------------------------------------------------------
@@ -278,5 +281,9 @@ class KeyedTable:
             F.lit(batch or f"v{version}").alias(BATCH),
             F.lit(version).cast("long").alias(VERSION),
         )
+        if self.group_by_bucket:
+            # Rows of one bucket sit together in each written file; no data moves between tasks.
+            bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
+            out = out.sortWithinPartitions(bucket, self.key)
         out.write.mode("append").partitionBy(VERSION).parquet(self.location)
         return version
