@@ -15,7 +15,7 @@ from keelson.plans.jobs import (
     target_snapshot,
 )
 from keelson.plans.feeds import JOB_REPLICATE_FEED_SQL
-from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_EARLIEST_SQL, SCAN_FULL_SQL
+from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_EARLIEST_SQL, SCAN_FULL_SQL, SCAN_LATEST_SQL
 from keelson.plans.sql import ACCEPTED_LOG_SQL
 from keelson.schema import CHANGE, PERSON_FEED
 from keelson.session import run_folder
@@ -127,4 +127,27 @@ def scan_full_stream(spark: SparkSession, folder: str) -> DataFrame:
     cut = saved_cut(spark, folder, "scan_full")
     start_keyed_scan(spark, source, history, f"{run}/person_changes_full", f"{run}/checkpoint", "full",
                      cut=cut, query_name="scan_full_stream").awaitTermination()
-    return spark.read.parquet(f"{run}/person_changes_full").select(*CHANGE_COLUMNS)
+    return spark.read.schema(_CHANGE_TABLE_SCHEMA).parquet(f"{run}/person_changes_full").select(*CHANGE_COLUMNS)
+
+
+SCAN_LATEST_STREAM_SQL = SCAN_LATEST_SQL
+
+
+def scan_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The *latest* start position as a stream: only changes after the cut the ``scan_latest``
+    job saved at its first start (kept on restart), written exactly once."""
+    from keelson.streaming.scans import start_keyed_scan
+
+    run = run_folder(spark, "scan_latest_stream")
+    history = read_table(spark, folder, "person_writes")
+    source = stream_table(spark, folder, "person_writes", history.schema)
+    cut = saved_cut(spark, folder, "scan_latest")
+    start_keyed_scan(spark, source, history, f"{run}/person_changes_latest", f"{run}/checkpoint", "latest",
+                     cut=cut, query_name="scan_latest_stream").awaitTermination()
+    return spark.read.schema(_CHANGE_TABLE_SCHEMA).parquet(f"{run}/person_changes_latest").select(*CHANGE_COLUMNS)
+
+
+_CHANGE_TABLE_SCHEMA = (
+    "_change string, id bigint, name string, age int, score double, _version bigint, _seq bigint, "
+    "_sub int, _ts timestamp, _version_range bigint"
+)

@@ -74,3 +74,48 @@ def start_keyed_scan(spark: SparkSession, source: DataFrame, history: DataFrame
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+LOG_START_POSITIONS = ("earliest", "latest", "timestamp")
+
+
+def start_log_scan(spark: SparkSession, source: DataFrame, history: DataFrame | None, target: str,
+                   checkpoint: str, start: str = "earliest", cut: int | None = None, since=None,
+                   trigger: dict | None = None, query_name: str = "log_scan") -> StreamingQuery:
+    """Start (or resume) following raw log rows ``source`` from ``start`` into ``target``.
+
+    Accepted rows (``_op`` exactly APPEND) are kept once per ``(_version, _seq)``, also when a
+    replayed write lands in a later micro-batch: the writer appends only positions the target
+    does not hold. *latest* keeps rows after the cut saved at the first start (``cut``, or the
+    log's last version then, from ``history``); *timestamp* keeps rows with ``_ts >= since``.
+    Equal content under different positions all stays.
+    """
+    from keelson.schema import APPEND, OP
+
+    if start not in LOG_START_POSITIONS:
+        raise ValueError(f"start must be one of {LOG_START_POSITIONS}")
+
+    def first_cut():
+        if start == "latest" and cut is None:
+            row = history.agg(F.max(VERSION)).first()
+            return {"cut": int(row[0] or 0)}
+        return {"cut": cut}
+
+    saved = saved_start(spark, checkpoint, first_cut)["cut"]
+    rows = source.where(F.col(OP) == APPEND)
+    if start == "latest":
+        rows = rows.where(F.col(VERSION) > saved)
+    elif start == "timestamp":
+        rows = rows.where(F.col(TS) >= as_timestamp(since))
+    rows = rows.select("id", *PERSON_PAYLOAD, VERSION, SEQ, TS)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        append_new_positions(batch.dropDuplicates([VERSION, SEQ]), target, (VERSION, SEQ))
+
+    return (
+        rows.writeStream.queryName(query_name)
+        .foreachBatch(for_each_batch(handle))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -162,3 +162,35 @@ def test_keyed_scan_streams_equal_batch_scans(spark, sf0001, start):
         "timestamp": lambda: cl.scan_since(writes, since),
     }[start]().select(*CHANGE_COLS)
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("start", ["earliest", "latest", "timestamp"])
+def test_log_scan_streams_equal_batch_scans(spark, sf0001, start):
+    from datetime import datetime
+
+    from keelson.streaming.scans import start_log_scan
+
+    log = read_table(spark, sf0001, "person_log")
+    tmp = scratch()
+    src, target, ck = f"{tmp}/src", f"{tmp}/rows", f"{tmp}/ck"
+    since = datetime(2025, 6, 20)
+    stage(log, src, 2, F.col("_version") <= 600)
+
+    def run():
+        source = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        history = spark.read.schema(log.schema).parquet(src)
+        start_log_scan(spark, source, history, target, ck, start, since=since).awaitTermination()
+
+    run()
+    stage(log, src, 2, F.col("_version") > 600)
+    stage(log, src, 1, F.col("_version") <= 50)  # a replayed batch landing again later
+    run()
+    cols = ["id", "name", "age", "score", "_version", "_seq", "_ts"]
+    got = spark.read.parquet(target).select(*cols)
+    accepted = accepted_appends(log)
+    want = {
+        "earliest": accepted,
+        "latest": accepted.where(F.col("_version") > 600),
+        "timestamp": accepted.where(F.col("_ts") >= F.lit(since)),
+    }[start].select(*cols)
+    assert spark_rows(got) == spark_rows(want)
