@@ -194,3 +194,26 @@ def test_log_scan_streams_equal_batch_scans(spark, sf0001, start):
         "timestamp": accepted.where(F.col("_ts") >= F.lit(since)),
     }[start].select(*cols)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_print_rows_on_a_stream(spark, sf0001, tmp_path):
+    from keelson.functions.projection import print_rows
+    from keelson.functions.scalar import render_person
+
+    log = read_table(spark, sf0001, "person_log")
+    tmp = scratch()
+    stage(log, f"{tmp}/src", 2)
+    printed = tmp_path / "printed.txt"
+
+    def write(lines):
+        with open(printed, "a") as f:
+            f.write("\n".join(lines) + "\n")
+
+    source = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/src")
+    shown = print_rows(source.where("_op = 'APPEND'"), render_person(processed_time=None), "log", write)
+    q = (shown.writeStream.format("memory").queryName("printed_log")
+         .option("checkpointLocation", f"{tmp}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    lines = printed.read_text().splitlines()
+    assert len(lines) == spark.table("printed_log").count() == log.where("_op = 'APPEND'").count()
+    assert all(line.startswith("log> Person{id=") for line in lines)
