@@ -65,6 +65,7 @@ APPLY_CHANGELOG_IGNORE_DELETES_SQL = f"SELECT id, name, age, score, profile, tag
 
 
 def mirror_table(spark: SparkSession, location: str) -> KeyedTable:
+    """An empty keyed table of feed rows (person with profile and tags) at ``location``."""
     return KeyedTable(spark, location, PERSON_FEED)
 
 

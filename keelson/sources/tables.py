@@ -53,6 +53,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -136,6 +137,7 @@ class LogTable:
         self.partition_by = tuple(partition_by)
 
     def append(self, rows: DataFrame) -> None:
+        """Append ``rows`` as they are."""
         writer = rows.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -148,6 +150,7 @@ class LogTable:
         raise TableKindError("a log table takes appends only; delete needs a keyed table")
 
     def read(self) -> DataFrame:
+        """The stored rows (empty with the declared schema before the first append)."""
         if path_exists(self.spark, self.location):
             return self.spark.read.parquet(self.location)
         if self.schema is None:
@@ -180,6 +183,7 @@ class KeyedTable:
 
     # reading -------------------------------------------------------------------------
     def own_writes(self) -> DataFrame | None:
+        """The writes stored at this table's location, without the base (None if none yet)."""
         if path_exists(self.spark, self.location):
             return self.spark.read.parquet(self.location)
         return None

@@ -62,4 +62,5 @@ def start_log_enrichment(source: DataFrame, target: str, quarantine: str, checkp
 
 
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:
+    """The enriched log as stored, in its record layout."""
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
