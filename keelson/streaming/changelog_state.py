@@ -44,8 +44,11 @@ from keelson.sources.tables import is_valid_write
 STATE_SCHEMA = "live boolean, row string, version long, seq long"
 
 
-def _make_step():
-    """The per-key state function, built as a closure so it is shipped to workers by value."""
+def _make_step(with_meta: bool):
+    """The per-key state function, built as a closure so it is shipped to workers by value.
+
+    With ``with_meta`` each write carries a ``_meta`` text that its change rows repeat.
+    """
 
     def changes_for_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         frames = list(batches)
@@ -55,7 +58,7 @@ def _make_step():
         order = np.lexsort((seqs, versions))
         ops = pdf[OP].to_numpy(dtype=object)[order]
         rows = pdf["_row"].to_numpy(dtype=object)[order]
-        metas = pdf["_meta"].to_numpy(dtype=object)[order]
+        metas = pdf["_meta"].to_numpy(dtype=object)[order] if with_meta else [None] * len(order)
         versions, seqs = versions[order].tolist(), seqs[order].tolist()
         if state.exists:
             live, row, last_v, last_s = state.get
@@ -95,10 +98,10 @@ def _make_step():
         if last_v is not None:
             state.update((live, row, last_v, last_s))
         if kinds:
-            yield pd.DataFrame(
-                {CHANGE: kinds, "key": [key[0]] * len(kinds), "row": carried, VERSION: out_v, SEQ: out_s, SUB: subs,
-                 "meta": out_meta}
-            )
+            out = {CHANGE: kinds, "key": [key[0]] * len(kinds), "row": carried, VERSION: out_v, SEQ: out_s, SUB: subs}
+            if with_meta:
+                out["meta"] = out_meta
+            yield pd.DataFrame(out)
 
     return changes_for_key
 
@@ -113,16 +116,19 @@ def stream_changes(writes: DataFrame, key: str = "id", record: T.StructType = PE
     payload_type = T.StructType([record[c] for c in payload])
     carry = [c for c in carry if c not in (key, OP, VERSION, SEQ, *payload)]
     carry_type = T.StructType([writes.schema[c] for c in carry])
+    meta_json = [
+        F.to_json(F.struct(*carry), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        .alias("_meta")
+    ] if carry else []
     valid = writes.where(is_valid_write(key)).select(
-        key, OP, VERSION, SEQ,
-        F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}).alias("_row"),
-        (F.to_json(F.struct(*carry), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-         if carry else F.lit(None).cast("string")).alias("_meta"),
+        key, OP, VERSION, SEQ, F.to_json(F.struct(*payload), {"ignoreNullFields": "false"}).alias("_row"), *meta_json
     )
     key_type = record[key].dataType.simpleString()
-    out_schema = f"{CHANGE} string, key {key_type}, row string, {VERSION} long, {SEQ} long, {SUB} int, meta string"
+    out_schema = f"{CHANGE} string, key {key_type}, row string, {VERSION} long, {SEQ} long, {SUB} int"
+    if carry:
+        out_schema += ", meta string"
     changes = valid.groupBy(key).applyInPandasWithState(
-        _make_step(), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _make_step(bool(carry)), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     decoded = F.from_json("row", payload_type)
     meta = F.from_json("meta", carry_type, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
