@@ -21,15 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.changelog import HOT_KEY_ROWS, SPLIT_SPAN, hot_keys, split_hot_keys
+from keelson.operators.changelog import HOT_KEY_ROWS, MAX_SPLIT_KEYS, SPLIT_SPAN, hot_keys, split_hot_keys
 from keelson.schema import CHANGE, DELETED, INSERT, SEQ, UPDATE_AFTER, UPDATE_BEFORE, VERSION
 
 
 def feed_problems(feed: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS,
-                  split_span: int = SPLIT_SPAN) -> DataFrame:
+                  split_span: int = SPLIT_SPAN, max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
     """One row per (change row, problem): key, ``_change``, ``_version``, ``_seq``, ``problem``."""
     rows = feed.select(key, CHANGE, VERSION, SEQ).distinct()
-    hot = hot_keys(feed.select(key), key, hot_key_rows)
+    hot = hot_keys(feed.select(key), key, hot_key_rows, max_split_keys)
     split = [key, "_sv", "_ss"]
     tagged = split_hot_keys(rows, hot, key, split_span)
     presence = F.when(F.col(CHANGE) != UPDATE_BEFORE, F.col(CHANGE))
