@@ -42,3 +42,22 @@ ACCEPTED_LOG_SQL = """
 SELECT DISTINCT ON (_version, _seq) id, name, age, score, _op, _version, _seq, _ts, _batch
 FROM person_log WHERE _op = 'APPEND'
 """
+
+
+def changelog_sql(table: str, payload: tuple[str, ...]) -> str:
+    """Whole change history of a keyed table of writes ``table`` (a name or a parenthesised
+    query with id, _op, _version, _seq and the ``payload`` columns)."""
+    cols = ", ".join(payload)
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in payload)
+    prev = ", ".join(f"p_{c}" for c in payload)
+    return f"""
+WITH v AS (
+  SELECT DISTINCT ON (id, _version, _seq) id, _op, _version, _seq, {cols}
+  FROM {table} WHERE _op IN ('UPSERT', 'DELETE') AND id IS NOT NULL
+),
+l AS (SELECT *, lag(_op) OVER w AS p_op, {lags} FROM v WINDOW w AS (PARTITION BY id ORDER BY _version, _seq))
+SELECT '+I' AS _change, id, {cols}, _version, _seq FROM l WHERE _op = 'UPSERT' AND coalesce(p_op, '') <> 'UPSERT'
+UNION ALL SELECT '-U', id, {prev}, _version, _seq FROM l WHERE _op = 'UPSERT' AND p_op = 'UPSERT'
+UNION ALL SELECT '+U', id, {cols}, _version, _seq FROM l WHERE _op = 'UPSERT' AND p_op = 'UPSERT'
+UNION ALL SELECT '-D', id, {prev}, _version, _seq FROM l WHERE _op = 'DELETE' AND p_op = 'UPSERT'
+"""
