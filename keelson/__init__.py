@@ -5,6 +5,8 @@ A log table is a Parquet table of appended rows. A keyed table is a Parquet tabl
 its snapshot at any version and its changelog are DataFrame queries over those writes.
 """
 
+import sys
+
 from keelson.schema import (
     APPEND,
     DELETE,
@@ -30,3 +32,15 @@ __all__ = [
     "PERSON",
     "PERSON_OUT",
 ]
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value, so tasks that run them (user
+    row functions, the stateful changelog, printing) work on executors where the package is
+    not installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
