@@ -30,7 +30,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001():
+def sf0_01():
     return data_folder("sf0.01")
 
 
@@ -40,5 +40,5 @@ def odd():
 
 
 @pytest.fixture(scope="session")
-def sf0001():
+def sf0_001():
     return data_folder("sf0.001")

@@ -13,8 +13,8 @@ from keelson.sources.tables import read_table, valid_writes
 from tests.compare import _norm, spark_rows
 
 
-def test_approx_keys_within_bounds(spark, sf001):
-    valid = valid_writes(read_table(spark, sf001, "person_writes"), dedupe=False)
+def test_approx_keys_within_bounds(spark, sf0_01):
+    valid = valid_writes(read_table(spark, sf0_01, "person_writes"), dedupe=False)
     exact = {r[0]: r[1] for r in valid.groupBy("_version").agg(F.countDistinct("id")).collect()}
     approx = {r[0]: r[1] for r in approx_keys(valid).collect()}
     assert approx.keys() == exact.keys()
@@ -24,9 +24,9 @@ def test_approx_keys_within_bounds(spark, sf001):
     assert min(approx.values()) >= 1
 
 
-def test_sink_bucketed_keeps_each_key_in_one_bucket(spark, sf001):
-    out = audits.sink_bucketed(spark, sf001)
-    valid = valid_writes(read_table(spark, sf001, "person_writes"))
+def test_sink_bucketed_keeps_each_key_in_one_bucket(spark, sf0_01):
+    out = audits.sink_bucketed(spark, sf0_01)
+    valid = valid_writes(read_table(spark, sf0_01, "person_writes"))
     assert out.count() == valid.count()
     per_key = out.groupBy("id").agg(F.countDistinct("_bucket").alias("n"), F.min("_bucket"), F.max("_bucket"))
     assert per_key.where("n > 1").count() == 0
@@ -42,9 +42,9 @@ def test_repeated_rows_counts_copies_beyond_the_first(spark):
     assert [tuple(r) for r in repeated_rows(df, "t").collect()] == [("t", 5, 3)]
 
 
-def test_udf_process_matches_brute_force(spark, sf001):
-    got = spark_rows(udf_process(spark, sf001))
-    changes = cl.changelog(read_table(spark, sf001, "person_writes")).collect()
+def test_udf_process_matches_brute_force(spark, sf0_01):
+    got = spark_rows(udf_process(spark, sf0_01))
+    changes = cl.changelog(read_table(spark, sf0_01, "person_writes")).collect()
     brute = Counter(tuple(_norm(v) for v in e.values()) for c in changes for e in score_events(c.asDict()))
     assert got == brute
 

@@ -45,7 +45,7 @@ def expected_line(r):
             f"score={java_double(r['score'])}, processedTime=null}}")
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0_01", "odd"])
 def test_render_matches_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
     rows = accepted_appends(read_table(spark, folder, "person_log"))

@@ -10,27 +10,27 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_projection_reads_only_needed_columns(spark, sf001):
-    text = plan(scans.project_fields_scan(spark, sf001))
+def test_projection_reads_only_needed_columns(spark, sf0_01):
+    text = plan(scans.project_fields_scan(spark, sf0_01))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("age" not in line.split("ReadSchema")[1] for line in schemas)
 
 
-def test_snapshot_combines_map_side_and_pushes_filters(spark, sf001):
-    text = plan(snapshot(read_table(spark, sf001, "person_writes")))
+def test_snapshot_combines_map_side_and_pushes_filters(spark, sf0_01):
+    text = plan(snapshot(read_table(spark, sf0_01, "person_writes")))
     assert "partial_max_by" in text
     assert text.count("Exchange hashpartitioning") == 1
     assert "PushedFilters: [In(_op, [DELETE,UPSERT]), IsNotNull(id)]" in text
     assert "Python" not in text and "ArrowEvalPython" not in text
 
 
-def test_changelog_after_cut_prunes_history_to_one_row_per_key(spark, sf001):
-    text = plan(cl.changes_between(read_table(spark, sf001, "person_writes"), after=480))
+def test_changelog_after_cut_prunes_history_to_one_row_per_key(spark, sf0_01):
+    text = plan(cl.changes_between(read_table(spark, sf0_01, "person_writes"), after=480))
     assert "partial_max_by" in text
     assert "LessThanOrEqual(_version,480)" in text and "GreaterThan(_version,480)" in text
     assert "Python" not in text
 
 
-def test_changelog_plan_has_one_window_input_exchange(spark, sf001):
-    text = plan(cl.changelog(read_table(spark, sf001, "person_writes")))
+def test_changelog_plan_has_one_window_input_exchange(spark, sf0_01):
+    text = plan(cl.changelog(read_table(spark, sf0_01, "person_writes")))
     assert "Window" in text and "BroadcastExchange" in text

@@ -39,8 +39,8 @@ def stage(df, folder, parts, where=None):
         part.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_changelog_equals_batch_across_batches_and_restart(spark, sf0001):
-    writes = read_table(spark, sf0001, "person_writes")
+def test_stream_changelog_equals_batch_across_batches_and_restart(spark, sf0_001):
+    writes = read_table(spark, sf0_001, "person_writes")
     tmp = scratch()
     src, out, ck = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ck"
 
@@ -58,8 +58,8 @@ def test_stream_changelog_equals_batch_across_batches_and_restart(spark, sf0001)
     assert spark_rows(streamed) == spark_rows(cl.changelog(writes).select(*CHANGE_COLS))
 
 
-def test_enrichment_is_exactly_once_after_failure(spark, sf0001):
-    log = read_table(spark, sf0001, "person_log")
+def test_enrichment_is_exactly_once_after_failure(spark, sf0_001):
+    log = read_table(spark, sf0_001, "person_log")
     tmp = scratch()
     src, target, quarantine, ck = f"{tmp}/src", f"{tmp}/t", f"{tmp}/q", f"{tmp}/ck"
     stage(log, src, 6)
@@ -85,8 +85,8 @@ def test_enrichment_is_exactly_once_after_failure(spark, sf0001):
     assert spark_rows(got) == spark_rows(enrich(accepted_appends(log), 7))
 
 
-def test_feed_replica_restarts_after_failure(spark, sf0001):
-    feed = read_table(spark, sf0001, "person_changes")
+def test_feed_replica_restarts_after_failure(spark, sf0_001):
+    feed = read_table(spark, sf0_001, "person_changes")
     tmp = scratch()
     src, ck = f"{tmp}/src", f"{tmp}/ck"
     stage(feed, src, 4)
@@ -109,8 +109,8 @@ def test_feed_replica_restarts_after_failure(spark, sf0001):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_checkpointed_upsert_keeps_cut_and_is_exactly_once(spark, sf0001):
-    history = read_table(spark, sf0001, "person_writes")
+def test_checkpointed_upsert_keeps_cut_and_is_exactly_once(spark, sf0_001):
+    history = read_table(spark, sf0_001, "person_writes")
     tmp = scratch()
     src, ck = f"{tmp}/src", f"{tmp}/ck"
     target = KeyedTable(spark, f"{tmp}/target", PERSON_OUT)
@@ -135,12 +135,12 @@ def test_checkpointed_upsert_keeps_cut_and_is_exactly_once(spark, sf0001):
 
 
 @pytest.mark.parametrize("start", ["earliest", "full", "latest", "timestamp"])
-def test_keyed_scan_streams_equal_batch_scans(spark, sf0001, start):
+def test_keyed_scan_streams_equal_batch_scans(spark, sf0_001, start):
     from datetime import datetime
 
     from keelson.streaming.scans import start_keyed_scan
 
-    writes = read_table(spark, sf0001, "person_writes")
+    writes = read_table(spark, sf0_001, "person_writes")
     tmp = scratch()
     src, target, ck = f"{tmp}/src", f"{tmp}/changes", f"{tmp}/ck"
     since = datetime(2025, 6, 20)
@@ -165,12 +165,12 @@ def test_keyed_scan_streams_equal_batch_scans(spark, sf0001, start):
 
 
 @pytest.mark.parametrize("start", ["earliest", "latest", "timestamp"])
-def test_log_scan_streams_equal_batch_scans(spark, sf0001, start):
+def test_log_scan_streams_equal_batch_scans(spark, sf0_001, start):
     from datetime import datetime
 
     from keelson.streaming.scans import start_log_scan
 
-    log = read_table(spark, sf0001, "person_log")
+    log = read_table(spark, sf0_001, "person_log")
     tmp = scratch()
     src, target, ck = f"{tmp}/src", f"{tmp}/rows", f"{tmp}/ck"
     since = datetime(2025, 6, 20)
@@ -196,11 +196,11 @@ def test_log_scan_streams_equal_batch_scans(spark, sf0001, start):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_print_rows_on_a_stream(spark, sf0001, tmp_path):
+def test_print_rows_on_a_stream(spark, sf0_001, tmp_path):
     from keelson.functions.projection import print_rows
     from keelson.functions.scalar import render_person
 
-    log = read_table(spark, sf0001, "person_log")
+    log = read_table(spark, sf0_001, "person_log")
     tmp = scratch()
     stage(log, f"{tmp}/src", 2)
     printed = tmp_path / "printed.txt"

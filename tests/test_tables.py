@@ -44,8 +44,8 @@ def test_batches_get_increasing_versions_and_later_row_wins(spark):
     assert snapshot(keyed.writes()).count() == 0
 
 
-def test_declared_tables_are_created_with_properties(spark, sf001):
-    catalog = read_table(spark, sf001, "table_catalog")
+def test_declared_tables_are_created_with_properties(spark, sf0_01):
+    catalog = read_table(spark, sf0_01, "table_catalog")
     created = create_declared_tables(spark, catalog, scratch(), database="keelson_test")
     assert len(created) == catalog.count()
     props = table_properties(spark, "keelson_test.person_writes")
@@ -54,10 +54,10 @@ def test_declared_tables_are_created_with_properties(spark, sf001):
     assert spark.table("keelson_test.person_writes").count() == 0
 
 
-def test_declared_tables_refuse_what_their_kind_does_not_allow(spark, sf001):
+def test_declared_tables_refuse_what_their_kind_does_not_allow(spark, sf0_01):
     from keelson.sources.catalog import open_declared_table
 
-    create_declared_tables(spark, read_table(spark, sf001, "table_catalog"), scratch(), database="keelson_kinds")
+    create_declared_tables(spark, read_table(spark, sf0_01, "table_catalog"), scratch(), database="keelson_kinds")
     rows = spark.createDataFrame([(1, "a", 2, 3.0)], "id bigint, name string, age int, score double")
     log = open_declared_table(spark, "keelson_kinds.person_log")
     keyed = open_declared_table(spark, "keelson_kinds.person_writes")
