@@ -58,7 +58,9 @@ def feed_problems(feed: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_
         *split,
         F.lag("_last").over(across).alias("_edge_prev"),
         F.lead("_first").over(across).alias("_edge_next"),
-        F.last("_last_state", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_edge_state"),
+        F.last("_last_state", ignorenulls=True)
+        .over(across.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_edge_state"),
     )
     full = local.join(edges, on=split, how="left").select(
         key, CHANGE, VERSION, SEQ,

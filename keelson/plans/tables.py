@@ -87,7 +87,8 @@ SELECT '+U', id, name, age, {UPDATE_SCORE!r} FROM s WHERE age > {UPDATE_MIN_AGE}
 """
 
 
-def update_where(spark: SparkSession, folder: str, min_age: int = UPDATE_MIN_AGE, score: float = UPDATE_SCORE) -> DataFrame:
+def update_where(spark: SparkSession, folder: str, min_age: int = UPDATE_MIN_AGE,
+                 score: float = UPDATE_SCORE) -> DataFrame:
     """``UPDATE person_writes SET score = <score> WHERE age > <min_age>`` on the current
     snapshot, as one batch of UPSERTs; returns the changes it emits (``-U`` then ``+U`` per
     matching key, even when the score already was that value)."""
