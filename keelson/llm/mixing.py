@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 #: A document with more than one of so many parts of its source's words is large.
-LARGE = 20
+LARGE = 50
 
 
 def count_words(text: Column) -> Column:
