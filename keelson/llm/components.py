@@ -18,13 +18,12 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node (``component``) that each linked ``node`` reaches over the rows (``a``, ``b``) of ``links``.
 
-    Alternates two steps until nothing changes: every node links its larger neighbours to the
+    Alternates two steps until only stars around the smallest nodes are left: every node links its larger neighbours to the
     smallest one it knows, then its smaller ones. Each step only needs a minimum for each
     node, so a node with very many links never has them gathered in one place.
     """
     stars = saved(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = _state(stars)
-    while True:
+    while not _all_stars(stars):
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).withColumn("least", F.least("node", "least"))
         large = both.join(least, F.col("a") == F.col("node")).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -32,12 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
         small = large.join(least, F.col("a") == F.col("node")).select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         stars = saved(small.distinct(), "links")
-        before, state = state, _state(stars)
-        if state == before:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every larger node has one link only, to a node that has none to a smaller one."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.filter("up > 1 or up = 1 and down = 1").isEmpty()

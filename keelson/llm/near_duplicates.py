@@ -29,6 +29,8 @@ SIZE, OWN = 64, 4
 REGION = 8
 #: How many of a large region's most typical documents are compared with all of it.
 TYPICAL = 3
+#: Bits of the filter that spares texts without candidates a shuffle.
+FILTER_BITS = 1 << 26
 SKETCH = "size long, print binary, prefix binary, rest binary"
 
 
@@ -162,6 +164,21 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.filter(F.arrow_udf(similar, "boolean")(F.struct("_a", "_b"))).select("a", "b")
 
 
+def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out most rows whose ``id`` is not in ``ids``, without a shuffle.
+
+    The ids set bits of a bitmap of ``FILTER_BITS``, 8 MB however many there are; rows whose
+    bit isn't set are left out. The fuller the bitmap, the more others stay.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    marks = ids.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_marks"))
+    found = rows.withColumn("_bit", bit).join(F.broadcast(marks), F.bitmap_bucket_number("_bit") == F.col("_bucket"))
+    place = F.bitmap_bit_position("_bit")
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return found.filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar texts.
 
@@ -183,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     encode = column_function(lambda texts: pa.array([own.tobytes() for own in shingle_sets(texts, words)], pa.binary()), "binary")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    texts = probably_in(docs.select(F.col("doc_id").alias("id"), "text"), wanted).join(wanted, "id").dropDuplicates(["id"])
     sets = saved(texts.select("id", encode("text").alias("set")), "sets")
 
     # First each document's most similar candidate, then all pairs that would still join two groups.
