@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def now_ms(clock_ms: int | None = None) -> Column:
     """Processing time in epoch milliseconds.
 
-    Without ``clock_ms`` this is the query's clock (``current_timestamp``), fixed per
-    micro-batch and kept when a batch is replayed; a fixed ``clock_ms`` makes runs
-    reproducible.
+    Without ``clock_ms`` this is the query's clock (``current_timestamp``). Streams pass the
+    time saved for the micro-batch, so that a replay writes the same rows.
     """
     if clock_ms is None:
         return F.unix_millis(F.current_timestamp())
@@ -66,7 +65,7 @@ PERSON_TEMPLATE = "Person{id=%s, name='%s', age=%s, score=%s, processedTime=%s}"
 def render_person(id_: Column | str = "id", name: Column | str = "name", age: Column | str = "age",
                   score: Column | str = "score", processed_time: Column | str | None = "processed_time",
                   label: str | None = None) -> Column:
-    """Printable record text, for example ``Person{id=1, name='Arlo', age=45, score=95.5, processedTime=null}``.
+    """Printable record text, for example ``Person{id=1, name='Runa', age=31, score=70.25, processedTime=null}``.
 
     ``%s`` prints null as ``null`` and doubles as Java does (``99.0``, ``1.0E7``, ``NaN``),
     so no value makes the whole line null. ``label`` is put in front, followed by ``: ``.

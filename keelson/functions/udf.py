@@ -34,8 +34,3 @@ def process_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T.
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return df.mapInArrow(run, out_schema)
-
-
-def map_rows(df: DataFrame, fn: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """A one-to-one map or filter written with column expressions (stays in generated code)."""
-    return df.transform(fn)

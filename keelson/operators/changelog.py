@@ -16,9 +16,7 @@ key's writes ordered by ``(_version, _seq)``. A plain ``Window.partitionBy(key)`
 hot key's whole history to one task. Here keys with more than ``hot_key_rows`` writes are
 split by ``(_version, _seq div split_span)``: each split is lagged on its own, and the first
 row of a split takes the last write of the split before it, found on a table with one row per
-split. At most ``MAX_SPLIT_KEYS`` of the heaviest keys are split, which bounds the broadcast
-hot-key list whatever the size of the data; any other key takes the ordinary path, with the
-same result.
+split. Any other key takes the ordinary path, with the same result.
 """
 
 from __future__ import annotations
@@ -50,23 +48,15 @@ from keelson.sources.tables import valid_writes
 HOT_KEY_ROWS = 1_000_000
 # Width of one _seq range inside a write batch when a hot key is split.
 SPLIT_SPAN = 1_000_000
-# At most this many of the heaviest keys are split; the broadcast list never grows beyond it.
-MAX_SPLIT_KEYS = 100_000
 
 
-def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS,
-             max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
-    """Keys with more than ``hot_key_rows`` rows (at most the ``max_split_keys`` heaviest),
-    marked for broadcast.
+def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_key_rows`` rows, marked.
 
-    A map-side-combined count per key, then a top-k by count (each task keeps its k
-    heaviest, then they are merged), so the broadcast list has at most ``max_split_keys``
-    entries whatever the size of the data. Keys left out take the ordinary path, whose
-    result is the same: splitting only spreads a key's load.
+    A map-side-combined count per key. There is at most one such key for every
+    ``hot_key_rows`` rows; Spark chooses how to join them by their measured size.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    heaviest = counts.orderBy(F.col("count").desc()).limit(max_split_keys)
-    return F.broadcast(heaviest.select(key, F.lit(True).alias("_hot")))
+    return rows.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key, F.lit(True).alias("_hot"))
 
 
 def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span: int = SPLIT_SPAN,
@@ -93,8 +83,7 @@ def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span:
 def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                    carry: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
                    split_span: int = SPLIT_SPAN,
-                   hot_writes: Callable[[DataFrame], DataFrame] | None = None,
-                   max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
+                   hot_writes: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Change rows of valid writes (copies of a write allowed).
 
     Output: ``_change``, key, ``payload`` (the carried row), ``_version`` and ``_seq`` of the
@@ -111,7 +100,7 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     carry = [c for c in carry if c not in (key, OP, VERSION, SEQ, *payload)]
     base = writes.select(key, OP, VERSION, SEQ, *payload, *carry)
 
-    hot = hot_keys(base, key, hot_key_rows, max_split_keys)
+    hot = hot_keys(base, key, hot_key_rows)
 
     def with_split(df: DataFrame, only_hot: bool) -> DataFrame:
         return split_hot_keys(df, hot, key, split_span, only_hot)
@@ -166,8 +155,7 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
 
 def changes_between(writes: DataFrame, after: int | None = None, upto: int | None = None,
                     key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD, carry: Sequence[str] = (),
-                    hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN,
-                    max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
+                    hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN) -> DataFrame:
     """Changes caused by valid writes with ``after < _version <= upto`` (either bound optional).
 
     ``writes`` are raw writes. Previous rows still come from the whole history, but the
@@ -193,7 +181,7 @@ def changes_between(writes: DataFrame, after: int | None = None, upto: int | Non
             hot_seed = last_writes(narrow(history), key, columns)
             return narrow(tail).select(seed.columns).unionByName(hot_seed)
 
-    changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span, hot_writes, max_split_keys)
+    changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span, hot_writes)
     if after is not None:
         changes = changes.where(F.col(VERSION) > after)
     return changes

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.functions.udf import process_rows
 from keelson.operators import changelog as cl
@@ -21,10 +24,10 @@ from keelson.schema import CHANGE, PERSON_FEED
 from keelson.session import run_folder
 from keelson.sources.catalog import saved_cut
 from keelson.sources.tables import KeyedTable, read_table, stream_table
-from keelson.streaming.changelog_state import stream_changes
 from keelson.streaming.enrich import read_enriched, start_log_enrichment
 from keelson.streaming.jobs import FEED_PAYLOAD, start_checkpointed_upsert, start_feed_replica
 from keelson.streaming.recovery import run_with_restarts
+from keelson.streaming.scans import read_keyed_scan, start_keyed_scan, start_log_scan
 
 __all__ = ["JOB_CHECKPOINTED_UPSERT_SQL", "JOB_REPLICATE_FEED_SQL"]
 
@@ -49,21 +52,20 @@ def job_append_enrich(spark: SparkSession, folder: str, clock_ms: int | None = F
 STREAM_CHANGELOG_SQL = SCAN_CHANGELOG_EARLIEST_SQL
 
 
+def _followed(spark: SparkSession, folder: str, name: str, start: str, cut: int | None = None) -> DataFrame:
+    """Follow the keyed person table from ``start`` to the end of what is there, and read its changes."""
+    run = run_folder(spark, name)
+    history = read_table(spark, folder, "person_writes")
+    source = stream_table(spark, folder, "person_writes", history.schema, maxFilesPerTrigger=1000)
+    start_keyed_scan(spark, source, history, f"{run}/person_writes", f"{run}/checkpoint", start, cut=cut,
+                     query_name=name).awaitTermination()
+    return read_keyed_scan(spark, f"{run}/person_writes", f"{run}/checkpoint").select(*CHANGE_COLUMNS)
+
+
 def stream_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed person table's changes followed as a stream with state per key, written
-    exactly once to a Parquet changelog table under a checkpoint."""
-    run = run_folder(spark, "stream_changelog")
-    schema = read_table(spark, folder, "person_writes").schema
-    changes = stream_changes(stream_table(spark, folder, "person_writes", schema))
-    query = (
-        changes.writeStream.format("parquet")
-        .option("path", f"{run}/person_changelog")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/person_changelog").select(*CHANGE_COLUMNS)
+    """The keyed person table's changes followed as a stream from its earliest write, each write landed
+    exactly once under a checkpoint."""
+    return _followed(spark, folder, "stream_changelog", "earliest")
 
 
 def job_checkpointed_upsert(spark: SparkSession, folder: str, clock_ms: int | None = FIXED_CLOCK_MS) -> DataFrame:
@@ -117,17 +119,8 @@ SCAN_FULL_STREAM_SQL = SCAN_FULL_SQL
 
 def scan_full_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The *full* start position as a stream: the snapshot at the cut saved by the
-    ``scan_full`` job as ``+I`` rows, then every later change, written exactly once to a
-    change table under a checkpoint."""
-    from keelson.streaming.scans import start_keyed_scan
-
-    run = run_folder(spark, "scan_full_stream")
-    history = read_table(spark, folder, "person_writes")
-    source = stream_table(spark, folder, "person_writes", history.schema)
-    cut = saved_cut(spark, folder, "scan_full")
-    start_keyed_scan(spark, source, history, f"{run}/person_changes_full", f"{run}/checkpoint", "full",
-                     cut=cut, query_name="scan_full_stream").awaitTermination()
-    return spark.read.schema(_CHANGE_TABLE_SCHEMA).parquet(f"{run}/person_changes_full").select(*CHANGE_COLUMNS)
+    ``scan_full`` job as ``+I`` rows, then every later change."""
+    return _followed(spark, folder, "scan_full_stream", "full", saved_cut(spark, folder, "scan_full"))
 
 
 SCAN_LATEST_STREAM_SQL = SCAN_LATEST_SQL
@@ -135,19 +128,30 @@ SCAN_LATEST_STREAM_SQL = SCAN_LATEST_SQL
 
 def scan_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The *latest* start position as a stream: only changes after the cut the ``scan_latest``
-    job saved at its first start (kept on restart), written exactly once."""
-    from keelson.streaming.scans import start_keyed_scan
+    job saved at its first start (kept on restart)."""
+    return _followed(spark, folder, "scan_latest_stream", "latest", saved_cut(spark, folder, "scan_latest"))
 
-    run = run_folder(spark, "scan_latest_stream")
-    history = read_table(spark, folder, "person_writes")
-    source = stream_table(spark, folder, "person_writes", history.schema)
-    cut = saved_cut(spark, folder, "scan_latest")
-    start_keyed_scan(spark, source, history, f"{run}/person_changes_latest", f"{run}/checkpoint", "latest",
-                     cut=cut, query_name="scan_latest_stream").awaitTermination()
-    return spark.read.schema(_CHANGE_TABLE_SCHEMA).parquet(f"{run}/person_changes_latest").select(*CHANGE_COLUMNS)
 
+def log_scan_stream_sql(cut: int = 600, since: str = "2025-06-20 00:00:00") -> str:
+    """Accepted log rows that each start position covers."""
+    row = "id, name, age, score, _version, _seq, _ts"
+    starts = {"earliest": "true", "latest": f"_version > {cut}", "timestamp": f"_ts >= TIMESTAMP '{since}'"}
+    return " UNION ALL ".join(f"SELECT '{k}' AS start, {row} FROM ({ACCEPTED_LOG_SQL}) WHERE {v}" for k, v in starts.items())
 
-_CHANGE_TABLE_SCHEMA = (
-    "_change string, id bigint, name string, age int, score double, _version bigint, _seq bigint, "
-    "_sub int, _ts timestamp, _version_range bigint"
-)
+
+LOG_SCAN_STREAM_SQL = log_scan_stream_sql()
+
+
+def log_scan_stream(spark: SparkSession, folder: str, cut: int = 600, since: int = 1_750_377_600_000_000) -> DataFrame:
+    """The person log followed as a stream from its earliest write, from after version ``cut`` and from the
+    time ``since`` (epoch microseconds), each accepted write once."""
+    run = run_folder(spark, "log_scan_stream")
+    schema = read_table(spark, folder, "person_log").schema
+    found = []
+    for start in ("earliest", "latest", "timestamp"):
+        source = stream_table(spark, folder, "person_log", schema)
+        start_log_scan(spark, source, None, f"{run}/{start}", f"{run}/{start}-checkpoint", start, cut=cut, since=since,
+                       query_name=f"log_scan_{start}").awaitTermination()
+        rows = spark.read.parquet(f"{run}/{start}")
+        found.append(rows.select(F.lit(start).alias("start"), "id", "name", "age", "score", "_version", "_seq", "_ts"))
+    return reduce(DataFrame.unionByName, found)

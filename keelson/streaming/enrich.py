@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelson.functions.scalar import add_conditional, now_ms
 from keelson.schema import OP, PERSON_FIELDS, SEQ, VERSION
 from keelson.sources.tables import accepted_appends, quarantined
+from keelson.streaming.recovery import batch_clock
 from keelson.streaming.sinks import append_new_positions, for_each_batch
 
 ENRICHED_COLUMNS = [*PERSON_FIELDS, "processed_time", VERSION, SEQ]
@@ -47,7 +48,7 @@ def start_log_enrichment(source: DataFrame, target: str, quarantine: str, checkp
         append_new_positions(
             quarantined(batch, "person_log", "log"), quarantine, ("id", VERSION, SEQ)
         )
-        fresh = enrich(accepted_appends(batch), clock_ms)
+        fresh = enrich(accepted_appends(batch), batch_clock(batch.sparkSession, checkpoint, epoch, clock_ms))
         append_new_positions(fresh, target, (VERSION, SEQ))
         if after_write is not None:
             after_write(epoch)

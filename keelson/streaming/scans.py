@@ -1,13 +1,13 @@
-"""Following a keyed table from a start position as a stream.
+"""Following a table from a start position as a stream.
 
 Start positions: *earliest* (every change), *full* (the snapshot at a cut as ``+I`` rows,
 then every later change), *latest* (changes after the table's last version when the job
 first started) and *timestamp* (changes caused by writes made at or after a time). The cut
-is saved beside the checkpoint at the first start and kept on every restart. Changes of
-writes before the cut are still derived (state needs the old rows) but not emitted.
+is saved beside the checkpoint at the first start and kept on every restart.
 
-Output goes to a log table of change rows through a replay-safe writer, so the snapshot
-rows and every micro-batch land exactly once.
+A keyed table's stream lands the valid writes, each micro-batch exactly once, and the changes
+are derived from what has landed. A write that arrives after later ones of its key therefore
+corrects the changes that follow it, whatever files and micro-batches it came through.
 """
 
 from __future__ import annotations
@@ -16,66 +16,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelson.operators.apply import last_upserts
-from keelson.schema import CHANGE, INSERT, PERSON_PAYLOAD, SEQ, SUB, TS, VERSION
 from keelson.functions.scalar import as_timestamp
-from keelson.sources.tables import valid_writes
-from keelson.streaming.changelog_state import stream_changes
-from keelson.streaming.recovery import is_done, mark_done, saved_start
+from keelson.operators import changelog as cl
+from keelson.schema import APPEND, OP, PERSON_PAYLOAD, SEQ, TS, VERSION
+from keelson.sources.tables import is_valid_write
+from keelson.streaming.recovery import saved_start
 from keelson.streaming.sinks import append_new_positions, for_each_batch
 
 START_POSITIONS = ("earliest", "full", "latest", "timestamp")
-POSITION = ("id", VERSION, SEQ, SUB)
 
 
 def start_keyed_scan(spark: SparkSession, source: DataFrame, history: DataFrame | None, target: str,
-                     checkpoint: str, start: str = "earliest", cut: int | None = None, since=None,
+                     checkpoint: str, start: str = "earliest", cut: int | None = None, since: int | None = None,
                      trigger: dict | None = None, query_name: str = "keyed_scan") -> StreamingQuery:
-    """Start (or resume) following raw keyed writes ``source`` from ``start`` into ``target``.
+    """Start (or resume) following raw keyed writes ``source`` from ``start``; see :func:`read_keyed_scan`.
 
-    ``history`` (a batch read of the same writes) supplies the snapshot for *full* and the
-    table's last version for *latest*; ``cut`` fixes the cut for *full* (and may fix it for
-    *latest*); ``since`` is the start time for *timestamp*.
+    ``history`` (a batch read of the same writes) supplies the table's last version for
+    *latest*; ``cut`` fixes the cut for *full* (and may fix it for *latest*); ``since`` is the
+    start time for *timestamp*, in epoch microseconds.
     """
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}")
 
-    def first_cut():
+    def first_start():
+        first = cut
         if start == "latest" and cut is None:
-            row = history.agg(F.max(VERSION)).first()
-            return {"cut": int(row[0] or 0)}
-        return {"cut": cut}
-
-    saved = saved_start(spark, checkpoint, first_cut)["cut"]
-    marker = f"{checkpoint.rstrip('/')}-snapshot-written"
-    if start == "full" and not is_done(spark, marker):
-        snap = last_upserts(valid_writes(history.where(F.col(VERSION) <= saved), dedupe=False),
-                            columns=(*PERSON_PAYLOAD, VERSION, SEQ))
-        rows = snap.where("_live").select(
-            F.lit(INSERT).alias(CHANGE), "id", *PERSON_PAYLOAD, VERSION, SEQ, F.lit(0).alias(SUB),
-            F.lit(None).cast("timestamp").alias(TS),
-        )
-        append_new_positions(rows, target, POSITION)
-        mark_done(spark, marker)
-
-    changes = stream_changes(source, carry=(TS,))
-    if start in ("full", "latest"):
-        changes = changes.where(F.col(VERSION) > saved)
-    elif start == "timestamp":
-        changes = changes.where(F.col(TS) >= as_timestamp(since))
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_new_positions(batch, target, POSITION)
+            first = int(history.agg(F.max(VERSION)).first()[0] or 0)
+        return {"start": start, "cut": first, "since": since}
 
+    saved_start(spark, checkpoint, first_start)
+    valid = source.where(is_valid_write()).select("id", *PERSON_PAYLOAD, OP, VERSION, SEQ, TS)
     return (
-        changes.writeStream.queryName(query_name)
-        .foreachBatch(for_each_batch(handle))
+        valid.writeStream.queryName(query_name)
+        .format("parquet")
+        .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def read_keyed_scan(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
+    """The changes that a keyed scan has followed so far, from the start position it was first started with."""
+    first = saved_start(spark, checkpoint)
+    writes = spark.read.parquet(target)
+    if first["start"] == "full":
+        return cl.scan_full(writes, first["cut"])
+    if first["start"] == "latest":
+        return cl.scan_latest(writes, first["cut"])
+    if first["start"] == "timestamp":
+        return cl.scan_since(writes, first["since"])
+    return cl.changelog(writes)
+
+
 LOG_START_POSITIONS = ("earliest", "latest", "timestamp")
 
 
@@ -90,8 +83,6 @@ def start_log_scan(spark: SparkSession, source: DataFrame, history: DataFrame |
     log's last version then, from ``history``); *timestamp* keeps rows with ``_ts >= since``.
     Equal content under different positions all stays.
     """
-    from keelson.schema import APPEND, OP
-
     if start not in LOG_START_POSITIONS:
         raise ValueError(f"start must be one of {LOG_START_POSITIONS}")
 

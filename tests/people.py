@@ -10,13 +10,15 @@ def writes(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, WRITE_SCHEMA)
 
 
-# The three persons of the walkthrough, then two updates: id 1 gets score 99.0, id 2 age 53.
+# Made up for the tests: four persons, one of whom is written twice, one deleted, one overwritten with a null.
 SEED = [
-    (1, "Arlo", 45, 95.5, "UPSERT", 1, 1),
-    (2, "Bexa", 52, 87.2, "UPSERT", 1, 2),
-    (3, "Cato", 60, 92.8, "UPSERT", 1, 3),
-    (1, "Arlo", 45, 99.0, "UPSERT", 2, 1),
-    (2, "Bexa", 53, 87.2, "UPSERT", 3, 1),
+    (71, "Runa", 31, 70.25, "UPSERT", 4, 9),
+    (-8, "Osk", 19, 12.5, "UPSERT", 4, 10),
+    (512, "Mirelle", 77, 0.75, "UPSERT", 5, 1),
+    (71, "Runa", 32, 68.0, "UPSERT", 6, 2),
+    (-8, None, None, None, "DELETE", 7, 1),
+    (512, "Mirelle", 77, None, "UPSERT", 8, 3),
+    (90, "Tove", 26, 33.3, "UPSERT", 8, 4),
 ]
 
 NAN = float("nan")

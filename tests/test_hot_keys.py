@@ -24,15 +24,3 @@ def test_hot_keys_found_are_the_heavy_ones(spark, odd):
     counts = {r["id"]: r["count"] for r in writes.groupBy("id").count().collect()}
     assert hot == {k for k, n in counts.items() if n > 500}
     assert 4242 in hot
-
-
-def test_only_the_heaviest_keys_are_split_and_results_stay_whole(spark, odd):
-    con = duck(odd)
-    writes = read_table(spark, odd, "person_writes")
-    valid = writes.where("_op in ('UPSERT', 'DELETE') and id is not null")
-    top = [r["id"] for r in cl.hot_keys(valid, hot_key_rows=5, max_split_keys=3).collect()]
-    counts = sorted((r["count"] for r in valid.groupBy("id").count().collect()), reverse=True)
-    assert len(top) == 3
-    assert min(r["count"] for r in valid.groupBy("id").count().where(valid.id.isin(top)).collect()) >= counts[2]
-    capped = cl.changelog(writes, hot_key_rows=5, split_span=2, max_split_keys=3).select(*CHANGE_COLUMNS)
-    assert_same(capped, con, SCAN_CHANGELOG_EARLIEST_SQL)

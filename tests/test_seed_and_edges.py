@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from keelson.functions.scalar import add_conditional, below_threshold, has_parity
+from keelson.functions.scalar import add_conditional, add_nullable, below_threshold, has_parity
 from keelson.operators import changelog as cl
 from keelson.operators.apply import last_upserts
 from keelson.operators.snapshot import snapshot
@@ -18,31 +18,28 @@ def scores(df):
     return {r["id"]: r["score"] for r in df.collect()}
 
 
-def test_seed_changelog_has_three_inserts_and_two_updates(spark):
+def test_seed_changes_are_inserts_updates_and_one_delete(spark):
     changes = cl.changelog(writes(spark, SEED)).collect()
     kinds = sorted(r["_change"] for r in changes)
-    assert kinds == ["+I", "+I", "+I", "+U", "+U", "-U", "-U"]
-    before = {(r["id"], r["_version"]): r["score"] for r in changes if r["_change"] == "-U"}
-    assert before == {(1, 2): 95.5, (2, 3): 87.2}
+    assert kinds == ["+I", "+I", "+I", "+I", "+U", "+U", "-D", "-U", "-U"]
+    before = {(r["id"], r["_version"]): r["score"] for r in changes if r["_change"] in ("-U", "-D")}
+    assert before == {(71, 6): 70.25, (-8, 7): 12.5, (512, 8): 0.75}
 
 
 def test_seed_job_results(spark):
     w = writes(spark, SEED)
     valid = valid_writes(w, dedupe=False)
-    up = lambda delta, cut=None: scores(
-        last_upserts(valid, cut=cut).select("id", (F.col("score") + delta).alias("score"))
-    )
-    assert up(2.0, cut=3) == {1: 101.0, 2: 89.2, 3: 94.8}
-    assert up(0.1, cut=3) == {1: 99.1, 2: 87.3, 3: 92.89999999999999}
-    assert up(10.0) == {1: 109.0, 2: 97.2, 3: 102.8}
-    assert scores(routed_rows(w, 0)) == {1: 109.0, 2: 92.2, 3: 102.8}
-    assert scores(snapshot(w)) == {1: 99.0, 2: 87.2, 3: 92.8}
+    up = lambda delta, cut=None: scores(last_upserts(valid, cut=cut).select("id", add_nullable("score", delta).alias("score")))
+    assert up(0.5, cut=5) == {71: 68.5, -8: 13.0, 512: None, 90: 33.8}
+    assert up(0.1, cut=7) == {71: 68.1, 512: None, 90: 33.4}  # the deleted person is gone at the cut
+    assert scores(routed_rows(w, 0)) == {71: 78.0, -8: 17.5, 512: None, 90: 38.3}
+    assert scores(snapshot(w)) == {71: 68.0, 512: None, 90: 33.3}
 
 
 def test_seed_log_enrichment(spark):
     log = spark.createDataFrame([(*r[:4], r[5], r[6]) for r in SEED[:3]],
                                 "id bigint, name string, age int, score double, _version bigint, _seq bigint")
-    assert scores(enrich(log, 0)) == {1: 100.5, 2: 92.2, 3: 97.8}
+    assert scores(enrich(log, 0)) == {71: 75.25, -8: 12.5, 512: 5.75}
 
 
 def test_edge_rows(spark):

@@ -12,10 +12,11 @@ from keelson.operators import changelog as cl
 from keelson.operators.snapshot import snapshot
 from keelson.schema import PERSON_FEED, PERSON_OUT
 from keelson.sources.tables import KeyedTable, accepted_appends, read_table
-from keelson.streaming.changelog_state import stream_changes
 from keelson.streaming.enrich import enrich, read_enriched, start_log_enrichment
 from keelson.streaming.jobs import FEED_PAYLOAD, start_checkpointed_upsert, start_feed_replica
-from keelson.streaming.recovery import run_with_restarts
+from keelson.streaming.recovery import batch_clock, run_with_restarts, saved_start
+from keelson.streaming.scans import read_keyed_scan, start_keyed_scan
+from keelson.streaming.sinks import append_new_positions
 from tests.compare import spark_rows
 
 CHANGE_COLS = ["_change", "id", "name", "age", "score", "_version", "_seq"]
@@ -39,25 +40,79 @@ def stage(df, folder, parts, where=None):
         part.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_changelog_equals_batch_across_batches_and_restart(spark, sf0_001):
+def scatter(df, folder, parts=8):
+    """Land rows at random over ``parts`` files, so that later writes of a key often arrive first."""
+    df.withColumn("_file", F.floor(F.rand(3) * parts)).repartition(parts, "_file").drop("_file").write.mode("append").parquet(folder)
+
+
+def test_changes_follow_scattered_files_and_a_restart(spark, sf0_001):
     writes = read_table(spark, sf0_001, "person_writes")
     tmp = scratch()
     src, out, ck = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ck"
 
     def run():
         source = spark.readStream.schema(writes.schema).option("maxFilesPerTrigger", 2).parquet(src)
-        q = (stream_changes(source).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ck).trigger(availableNow=True).start())
-        q.awaitTermination()
+        start_keyed_scan(spark, source, None, out, ck).awaitTermination()
 
-    stage(writes, src, 5, F.col("_version") <= 400)
+    scatter(writes.where("_version > 300"), src)
     run()
-    stage(writes, src, 3, F.col("_version") > 400)
+    scatter(writes.where("_version <= 300"), src)
     run()
-    streamed = spark.read.parquet(out).select(*CHANGE_COLS)
+    streamed = read_keyed_scan(spark, out, ck).select(*CHANGE_COLS)
     assert spark_rows(streamed) == spark_rows(cl.changelog(writes).select(*CHANGE_COLS))
 
 
+@pytest.mark.parametrize("cut", [None, 360])
+def test_upserts_do_not_depend_on_the_order_of_files(spark, sf0_001, cut):
+    history = read_table(spark, sf0_001, "person_writes")
+
+    def run(files, per_trigger):
+        tmp = scratch()
+        scatter(history, f"{tmp}/src", files)
+        source = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", per_trigger).parquet(f"{tmp}/src")
+        target = KeyedTable(spark, f"{tmp}/target", PERSON_OUT)
+        start_checkpointed_upsert(spark, source, history, target, f"{tmp}/ck", cut, 0.1, 5, trigger={"availableNow": True}).awaitTermination()
+        return spark_rows(snapshot(target.writes(), payload=("name", "age", "score", "processed_time")))
+
+    assert run(8, 2) == run(1, 1)
+
+
+def test_feed_replica_does_not_depend_on_the_order_of_files(spark, sf0_001):
+    feed = read_table(spark, sf0_001, "person_changes")
+
+    def run(files, per_trigger):
+        tmp = scratch()
+        scatter(feed, f"{tmp}/src", files)
+        source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", per_trigger).parquet(f"{tmp}/src")
+        mirror = KeyedTable(spark, f"{tmp}/mirror", PERSON_FEED)
+        start_feed_replica(spark, source, mirror, f"{tmp}/ck").awaitTermination()
+        return spark_rows(snapshot(mirror.writes(), payload=FEED_PAYLOAD))
+
+    assert run(8, 2) == run(1, 1)
+
+
+def test_refused_writes_without_id_are_kept_once(spark):
+    refused = spark.createDataFrame([(None, 3, 1), (5, 3, 2)], "id bigint, _version bigint, _seq bigint")
+    target = f"{scratch()}/quarantine"
+    for _ in range(3):
+        append_new_positions(refused, target, ("id", "_version", "_seq"))
+    assert spark.read.parquet(target).count() == 2
+
+
+def test_a_replayed_batch_keeps_its_clock(spark):
+    checkpoint = f"{scratch()}/ck"
+    first = batch_clock(spark, checkpoint, 3, None)
+    assert batch_clock(spark, checkpoint, 3, None) == first
+    assert batch_clock(spark, checkpoint, 4, None) > first
+
+
+def test_start_is_saved_again_if_saving_broke_off(spark):
+    checkpoint = f"{scratch()}/ck"
+    os.makedirs(f"{checkpoint}-start.json/_temporary")  # what a job that died while saving leaves
+    assert saved_start(spark, checkpoint, lambda: {"cut": 4}) == {"cut": 4}
+    assert saved_start(spark, checkpoint, lambda: {"cut": 9}) == {"cut": 4}
+
+
 def test_enrichment_is_exactly_once_after_failure(spark, sf0_001):
     log = read_table(spark, sf0_001, "person_log")
     tmp = scratch()
@@ -138,8 +193,6 @@ def test_checkpointed_upsert_keeps_cut_and_is_exactly_once(spark, sf0_001):
 def test_keyed_scan_streams_equal_batch_scans(spark, sf0_001, start):
     from datetime import datetime
 
-    from keelson.streaming.scans import start_keyed_scan
-
     writes = read_table(spark, sf0_001, "person_writes")
     tmp = scratch()
     src, target, ck = f"{tmp}/src", f"{tmp}/changes", f"{tmp}/ck"
@@ -149,12 +202,12 @@ def test_keyed_scan_streams_equal_batch_scans(spark, sf0_001, start):
     def run(cut):
         source = spark.readStream.schema(writes.schema).option("maxFilesPerTrigger", 1).parquet(src)
         history = spark.read.schema(writes.schema).parquet(src)
-        start_keyed_scan(spark, source, history, target, ck, start, cut=cut, since=since).awaitTermination()
+        start_keyed_scan(spark, source, history, target, ck, start, cut=cut, since=1750377600000000).awaitTermination()
 
     run(cut=250 if start == "full" else None)
     stage(writes, src, 2, F.col("_version") > 300)
     run(cut=None)
-    got = spark.read.parquet(target).select(*CHANGE_COLS)
+    got = read_keyed_scan(spark, target, ck).select(*CHANGE_COLS)
     want = {
         "earliest": lambda: cl.changelog(writes),
         "full": lambda: cl.scan_full(writes, 250),
