@@ -87,6 +87,6 @@ def find(shard: VantageShard, queries: np.ndarray, best: Best, factor: float) ->
     visit(shard.tree, every, np.zeros(len(queries)))
 
 
-def nearest_products(vectors: DataFrame, queries: DataFrame, k: int, factor: float = 0.25) -> DataFrame:
+def nearest_products(vectors: DataFrame, queries: DataFrame, k: int, factor: float = 0.8) -> DataFrame:
     """About the ``k`` largest inner products of each query; see ``find`` for ``factor`` and ``vector_search.search``."""
     return search(vectors, queries, k, build, partial(find, factor=factor))
