@@ -8,13 +8,14 @@ ditto mark, so that stuttering text looks alike whatever word it repeats.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.words import character_ngrams, column_function, mixed, split_words, strings, sums_by_text
+from keelson.llm.words import character_ngrams, column_function, mixed, slices, split_words, strings, sums_by_text
 
 BITS = 18
 LENGTHS = range(2, 5)
@@ -50,6 +51,21 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([w for w, _ in pairs]), np.concatenate([h.astype(np.int64) for _, h in pairs])
 
 
+def feature_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of each text, and the share that each has of them all."""
+    offsets, codes, words = read_words(texts)
+    word, hashed = features(words)
+    order = np.argsort(word, kind="stable")
+    hashed, starts = hashed[order], np.searchsorted(word[order], np.arange(len(words) + 1))
+    for start, stop in zip(offsets, offsets[1:]):
+        own, times = np.unique(codes[start:stop], return_counts=True)
+        lengths = starts[own + 1] - starts[own]
+        at = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        found, where = np.unique(hashed[at], return_inverse=True)
+        counts = np.bincount(where, np.repeat(times, lengths), len(found))
+        yield found.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)
+
+
 def train(texts: list[str], good: list[int], size: int = 12, epochs: int = 6, rate: float = 0.5, seed: int = 7) -> QualityModel:
     """Learn vectors of ``size`` numbers from labelled texts.
 
@@ -63,19 +79,10 @@ def train(texts: list[str], good: list[int], size: int = 12, epochs: int = 6, ra
     constants = np.log([1 - share, share]).astype(np.float32)
     if not 0 < label.sum() < len(label):
         return QualityModel(np.zeros(1 << BITS, np.float32), float(constants[1] - constants[0]))
-    examples = []
-    offsets, codes, words = read_words(pa.array(texts, pa.string()))
-    word, hashed = features(words)
-    order = np.argsort(word, kind="stable")
-    hashed, starts = hashed[order], np.searchsorted(word[order], np.arange(len(words) + 1))
-    for start, stop, k in zip(offsets, offsets[1:], label):
-        if stop > start:
-            own, times = np.unique(codes[start:stop], return_counts=True)
-            lengths = starts[own + 1] - starts[own]
-            at = np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            found, where = np.unique(hashed[at], return_inverse=True)
-            counts = np.bincount(where, np.repeat(times, lengths))
-            examples.append((found, (counts / counts.sum()).astype(np.float32), k))
+    examples, before = [], 0
+    for part in slices(pa.array(texts, pa.string())):
+        examples += [(*found, k) for found, k in zip(feature_shares(part), label[before:]) if len(found[0])]
+        before += len(part)
     for step in range(epochs * len(examples)):
         if step % len(examples) == 0:
             order = random.permutation(len(examples))

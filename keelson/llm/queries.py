@@ -28,7 +28,7 @@ from keelson.sources.tables import read_table
 #: Weights of the sources in order, and how often a source may be repeated.
 WEIGHTS, EPOCHS = [5, 2, 1], 3
 #: Labelled documents on which a classifier is fitted, in all or for each language.
-LABELLED, PER_LANGUAGE = 2500, 500
+LABELLED, PER_LANGUAGE = 2000, 300
 #: Score from which a document counts as good, and as toxic.
 GOOD, TOXIC = 0.7, 0.5
 #: Tokens in a sequence, and the tokenizer's file in the folder that TOKENIZER_DIR names.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.words import character_ngrams, column_function, distinct, split_words, strings, sums_by_text
+from keelson.llm.words import character_ngrams, column_function, distinct, slices, split_words, strings, sums_by_text
 
 BITS = 20
 LENGTHS = range(3, 6)
@@ -37,6 +37,22 @@ def distinct_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]
     return offsets, pairs % size, [word.lower() for word in strings(words.distinct)]
 
 
+def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hashed n-gram and how many distinct words of the text hold it, for every pair of them."""
+    offsets, codes, words = distinct_by_text(texts)
+    grams = [np.stack([word, hashed.astype(np.int64)]) for word, hashed in character_ngrams(words, LENGTHS, BITS)]
+    word, hashed = np.concatenate([np.zeros((2, 0), np.int64), *grams], axis=1)
+    order = np.argsort(word, kind="stable")
+    hashed, starts = hashed[order], np.searchsorted(word[order], np.arange(len(words) + 1))
+    lengths = np.diff(starts)[codes]
+    at = np.repeat(starts[:-1][codes] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(offsets)), lengths)
+    pairs = np.sort(text << BITS | hashed[at])
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    counts = np.diff(first, append=len(pairs))
+    return (pairs[first] >> BITS).astype(np.int32), (pairs[first] & (1 << BITS) - 1).astype(np.int32), counts.astype(np.int32)
+
+
 def train(texts: list[str], toxic: list[int], least: int = 5, smoothing: float = 1.0, certainty: float = 3.0, strength: float = 1.0, steps: int = 200, rate: float = 0.05) -> ToxicityModel:
     """Fit the classifier to labelled texts.
 
@@ -48,27 +64,22 @@ def train(texts: list[str], toxic: list[int], least: int = 5, smoothing: float =
     if not 0 < label.sum() < len(label):
         share = float(np.clip(label.mean() if len(label) else 0.5, 0.01, 0.99))
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
-    offsets, codes, words = distinct_by_text(pa.array(texts, pa.string()))
-    grams = [np.stack([word, hashed.astype(np.int64)]) for word, hashed in character_ngrams(words, LENGTHS, BITS)]
-    word, hashed = np.concatenate(grams, axis=1)
-    order = np.argsort(word, kind="stable")
-    hashed, starts = hashed[order], np.searchsorted(word[order], np.arange(len(words) + 1))
-    text = np.repeat(np.arange(len(label)), np.diff(offsets))
-    lengths = np.diff(starts)[codes]
-    at = np.repeat(starts[:-1][codes] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    pairs, counts = np.unique(np.repeat(text, lengths) << BITS | hashed[at], return_counts=True)
-    text, feature = pairs >> BITS, pairs & (1 << BITS) - 1
-
-    features, feature, texts_with = np.unique(feature, return_inverse=True, return_counts=True)
-    kept = texts_with[feature] >= least
-    text, feature, counts = text[kept], feature[kept], counts[kept].astype(np.float64)
-    bad = smoothing + np.bincount(feature, label[text], len(features))
-    good = smoothing + np.bincount(feature, 1 - label[text], len(features))
+    counted, before = [], 0
+    for part in slices(pa.array(texts, pa.string())):
+        text, feature, counts = ngram_counts(part)
+        counted.append((text + before, feature, counts))
+        before += len(part)
+    text, feature, counts = (np.concatenate(x) for x in zip(*counted))
+
+    held = np.bincount(feature, minlength=1 << BITS)
+    bad = np.bincount(feature[(label > 0)[text]], minlength=1 << BITS)
+    bad, good = bad + smoothing, held - bad + smoothing
     odds = float(np.log(label.mean() / (1 - label.mean())))
     ratio = np.log(bad / good) - odds
-    ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - certainty * np.sqrt(1 / bad + 1 / good), 0)
-    kept = ratio[feature] != 0
-    text, feature, counts = text[kept], feature[kept], counts[kept]
+    ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - certainty * np.sqrt(1 / bad + 1 / good), 0) * (held >= least)
+    kept = (ratio != 0)[feature]
+    features, feature = np.unique(feature[kept], return_inverse=True)
+    text, ratio, counts = text[kept], ratio[features], counts[kept]
     values = counts * ratio[feature]
     weights, constant = np.zeros(len(features)), odds
     moment, spread = np.zeros(len(features)), np.zeros(len(features))

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Text bytes worked on at a time; one longer text makes a slice of its own.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
