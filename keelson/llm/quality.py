@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.words import character_ngrams, column_function, mixed, slices, split_words, strings, sums_by_text
+from keelson.llm.words import TRAINING_BYTES, character_ngrams, column_function, mixed, slices, split_words, strings, sums_by_text
 
 BITS = 18
 LENGTHS = range(2, 5)
@@ -80,7 +80,7 @@ def train(texts: list[str], good: list[int], size: int = 12, epochs: int = 6, ra
     if not 0 < label.sum() < len(label):
         return QualityModel(np.zeros(1 << BITS, np.float32), float(constants[1] - constants[0]))
     examples, before = [], 0
-    for part in slices(pa.array(texts, pa.string())):
+    for part in slices(pa.array(texts, pa.string()), TRAINING_BYTES):
         examples += [(*found, k) for found, k in zip(feature_shares(part), label[before:]) if len(found[0])]
         before += len(part)
     for step in range(epochs * len(examples)):

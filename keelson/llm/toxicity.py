@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.words import character_ngrams, column_function, distinct, slices, split_words, strings, sums_by_text
+from keelson.llm.words import TRAINING_BYTES, character_ngrams, column_function, distinct, slices, split_words, strings, sums_by_text
 
 BITS = 20
 LENGTHS = range(3, 6)
@@ -65,7 +65,7 @@ def train(texts: list[str], toxic: list[int], least: int = 5, smoothing: float =
         share = float(np.clip(label.mean() if len(label) else 0.5, 0.01, 0.99))
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
     counted, before = [], 0
-    for part in slices(pa.array(texts, pa.string())):
+    for part in slices(pa.array(texts, pa.string()), TRAINING_BYTES):
         text, feature, counts = ngram_counts(part)
         counted.append((text + before, feature, counts))
         before += len(part)

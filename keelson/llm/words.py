@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Text bytes worked on at a time; one longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
+#: The same while a model is trained, when every n-gram of every text is held.
+TRAINING_BYTES = 1 << 19
 
 
 class Words(NamedTuple):
@@ -27,13 +29,13 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array of texts into parts of about ``SLICE_BYTES``."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut an array of texts into parts of about ``size`` bytes."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
 
