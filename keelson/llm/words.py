@@ -12,9 +12,10 @@ from typing import Iterator, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Text bytes worked on at a time; one longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
 #: The same while a model is trained, when every n-gram of every text is held.
@@ -41,7 +42,14 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def column_function(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that runs ``work`` on slices of a text column."""
+    """A column function that runs ``work`` on slices of a text column.
+
+    Whole texts are long rows, so a session that still has Spark's default of 10,000 rows in
+    an Arrow batch is set to 1,000: each batch is held by the executor and by Python at once.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_ROWS) == "10000":
+        conf.set(BATCH_ROWS, "1000")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
