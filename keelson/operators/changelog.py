@@ -155,12 +155,15 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
 
 def changes_between(writes: DataFrame, after: int | None = None, upto: int | None = None,
                     key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD, carry: Sequence[str] = (),
-                    hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN) -> DataFrame:
+                    hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN,
+                    with_snapshot: bool = False) -> DataFrame:
     """Changes caused by valid writes with ``after < _version <= upto`` (either bound optional).
 
     ``writes`` are raw writes. Previous rows still come from the whole history, but the
     history before ``after`` is read as one *seed* row per key (its last write up to
     ``after``, an aggregate), so the window only sorts one row per key plus the later writes.
+    The seed rows' own changes are the snapshot at ``after``, as ``+I`` rows; they are left
+    out unless ``with_snapshot`` is set.
     """
     valid = valid_writes(writes, key, dedupe=False)
     if upto is not None:
@@ -182,7 +185,7 @@ def changes_between(writes: DataFrame, after: int | None = None, upto: int | Non
             return narrow(tail).select(seed.columns).unionByName(hot_seed)
 
     changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span, hot_writes)
-    if after is not None:
+    if after is not None and not with_snapshot:
         changes = changes.where(F.col(VERSION) > after)
     return changes
 
@@ -199,13 +202,7 @@ def scan_full(writes: DataFrame, cut: int, key: str = "id", payload: Sequence[st
 
     Snapshot rows keep the ``_version`` and ``_seq`` of the UPSERT that wrote them.
     """
-    valid = valid_writes(writes, key, dedupe=False)
-    seed = last_writes(valid.where(F.col(VERSION) <= cut), key, (OP, *payload))
-    initial = seed.where(F.col(OP) == UPSERT).select(
-        F.lit(INSERT).alias(CHANGE), key, *payload, VERSION, SEQ, F.lit(0).alias(SUB)
-    )
-    later = changes_between(writes, after=cut, key=key, payload=payload, **split)
-    return initial.unionByName(later)
+    return changes_between(writes, after=cut, key=key, payload=payload, with_snapshot=True, **split)
 
 
 def scan_latest(writes: DataFrame, cut: int, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,

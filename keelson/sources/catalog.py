@@ -113,7 +113,9 @@ def open_declared_table(spark: SparkSession, name: str):
     """A writer for declared table ``name``: a ``LogTable`` or a ``KeyedTable`` by its kind.
 
     The writer refuses what the kind does not allow (upserts and deletes on a log table,
-    appends on a keyed one) and writes below the table's location.
+    appends on a keyed one) and writes below the table's location. The catalog entry of a keyed
+    table shows its stored writes; ``KeyedTable.create_view`` gives SQL its live rows. A table
+    with more than one key column is refused.
     """
     from pyspark.sql import types as T
 
@@ -124,6 +126,8 @@ def open_declared_table(spark: SparkSession, name: str):
     location = next(r["data_type"] for r in detail if r["col_name"] == "Location")
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in spark.table(name).schema.fields])
     if props.get("keelson.kind") == "keyed":
-        key = props["keelson.key"].split(",")[0]
+        key = props["keelson.key"]
+        if "," in key:
+            raise ValueError(f"{name} has several key columns ({key}); keyed tables take one")
         return KeyedTable(spark, location, schema, key=key, buckets=int(props.get("keelson.buckets", "1")))
     return LogTable(spark, location, schema)

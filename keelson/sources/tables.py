@@ -180,6 +180,7 @@ class KeyedTable:
         self.buckets = buckets
         self.group_by_bucket = group_by_bucket
         self._base_max: int | None = None
+        self._view: str | None = None
 
     # reading -------------------------------------------------------------------------
     def own_writes(self) -> DataFrame | None:
@@ -198,6 +199,17 @@ class KeyedTable:
             out = out.unionByName(df, allowMissingColumns=True)
         return out
 
+    def create_view(self, name: str) -> None:
+        """Let SQL read the live rows as temporary view ``name``.
+
+        The view follows later writes made through this object; call again to see others'.
+        """
+        from keelson.operators.snapshot import snapshot
+
+        payload = [c for c in self.record.names if c != self.key]
+        snapshot(self.writes(), self.key, payload).select(*self.record.names).createOrReplaceTempView(name)
+        self._view = name
+
     def last_version(self) -> int:
         """Highest ``_version`` written so far (0 for an empty table).
 
@@ -290,4 +302,6 @@ class KeyedTable:
             bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
             out = out.sortWithinPartitions(bucket, self.key)
         out.write.mode("append").partitionBy(VERSION).parquet(self.location)
+        if self._view is not None:
+            self.create_view(self._view)
         return version

@@ -34,3 +34,9 @@ def test_changelog_after_cut_prunes_history_to_one_row_per_key(spark, sf0_01):
 def test_changelog_plan_has_one_window_input_exchange(spark, sf0_01):
     text = plan(cl.changelog(read_table(spark, sf0_01, "person_writes")))
     assert "Window" in text and "BroadcastExchange" in text
+
+
+def test_full_scan_takes_the_snapshot_from_the_changelog(spark, sf0_01):
+    writes = read_table(spark, sf0_01, "person_writes")
+    scans_of = lambda df: plan(df).count("Scan parquet")
+    assert scans_of(cl.scan_full(writes, 480)) == scans_of(cl.changes_between(writes, after=480))

@@ -72,6 +72,33 @@ def test_declared_tables_refuse_what_their_kind_does_not_allow(spark, sf0_01):
     assert [tuple(r) for r in snapshot(keyed.writes()).collect()] == [(1, "a", 2, 3.0)]
 
 
+def test_view_of_a_declared_keyed_table_has_only_live_rows(spark, sf0_01):
+    from keelson.sources.catalog import open_declared_table
+
+    create_declared_tables(spark, read_table(spark, sf0_01, "table_catalog"), scratch(), database="keelson_view")
+    keyed = open_declared_table(spark, "keelson_view.person_writes")
+    keyed.create_view("person_now")
+    assert spark.sql("SELECT * FROM person_now").count() == 0
+    columns = "id bigint, name string, age int, score double"
+    keyed.upsert(spark.createDataFrame([(1, "a", 2, 3.0), (2, "b", 4, 5.0)], columns))
+    keyed.upsert(spark.createDataFrame([(1, "c", None, 6.0)], columns))
+    keyed.delete(spark.createDataFrame([(2,)], "id bigint"))
+    assert [tuple(r) for r in spark.sql("SELECT * FROM person_now").collect()] == [(1, "c", None, 6.0)]
+
+
+def test_several_key_columns_are_refused(spark):
+    from keelson.sources.catalog import open_declared_table
+
+    catalog = spark.createDataFrame(
+        [("pairs", "keyed", ["a", "b"], 2, [("a", "bigint", False), ("b", "bigint", False)], None)],
+        "table_name string, kind string, key_columns array<string>, bucket_num int, "
+        "columns array<struct<name string, type string, nullable boolean>>, comment string",
+    )
+    create_declared_tables(spark, catalog, scratch(), database="keelson_pairs")
+    with pytest.raises(ValueError, match="several key columns"):
+        open_declared_table(spark, "keelson_pairs.pairs")
+
+
 def test_append_mode_fails_on_a_retraction(spark):
     from keelson.operators.apply import as_appends
 
