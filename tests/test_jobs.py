@@ -2,9 +2,9 @@
 
 import logging
 
-from keelson.plans.jobs import delete_low_scores
+from keelson.plans.jobs import delete_low_scores, job_replicate
 from keelson.schema import PERSON
-from keelson.sources.tables import KeyedTable
+from keelson.sources.tables import KeyedTable, read_table, valid_writes
 from tests.people import SEED, writes
 
 
@@ -16,3 +16,10 @@ def test_deleting_low_scores_logs_how_many_rows_passed(spark, tmp_path, caplog):
     assert [r.getMessage() for r in caplog.records] == [
         "delete_low_scores: 4 rows below 69.0, 3 keys to delete", "delete_low_scores: 4 rows below 69.0, 0 keys to delete",
     ]
+
+
+def test_replication_logs_how_many_rows_it_wrote(spark, sf0_001, caplog):
+    with caplog.at_level(logging.INFO, logger="keelson.plans.jobs"):
+        job_replicate(spark, sf0_001)
+    keys = valid_writes(read_table(spark, sf0_001, "person_writes")).select("id").distinct().count()
+    assert [r.getMessage() for r in caplog.records] == [f"job_replicate: {keys} rows written"]
