@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from keelson.llm.words import column_function
 
 #: Elements whose content is never main text.
-SKIPPED = frozenset(
-    "aside button canvas dialog footer form head iframe nav noscript object script select style svg template textarea".split()
-)
-#: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
+SKIPPED = frozenset("button canvas head iframe noscript object script select style svg template textarea".split())
+#: Elements beside the main text, unless the article stands in them.
+BESIDE = frozenset("aside dialog footer nav".split())
+#: Words that, alone or joined to one another, make a class, id or role of menus, adverts, notices, comments and the like.
 HINTS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu "
     "modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored widget".split()
 )
+#: Those of them that mark comments, which may well be longer than the text they are about.
+COMMENTS = frozenset("comment comments disqus".split())
 #: Elements inside a line of text; all others end it.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
@@ -34,15 +36,38 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end where the next of their kind starts.
+REPEATED = frozenset("dd dt li option td th tr".split())
 WORD = re.compile(r"[a-z]+")
 
 
 class Line(NamedTuple):
-    """Text of a block, the tags since the line before, and the article it stands in (0: none)."""
+    """Text of a block, the tags since the line before, and where it stands.
+
+    ``article`` is the article around it (0: none), ``part`` the innermost part of the page that
+    may be left out (0: none), and ``prose`` counts the characters outside links.
+    """
 
     text: str
     tags: int
     article: int
+    part: int
+    prose: int
+
+
+class Part(NamedTuple):
+    """An element that looks like no main text, the part around it, and whether it is left out however long it is."""
+
+    around: int
+    always: bool
+
+
+class Block(NamedTuple):
+    """An open element, and the part and article that its text belongs to."""
+
+    tag: str
+    part: int
+    article: int
 
 
 class Page(HTMLParser):
@@ -51,30 +76,47 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.parts: list[str] = []
-        self.tags = 0
+        self.texts: list[str] = []
+        self.tags = self.prose = 0
+        self.linked = False
         self.skipped, self.depth = "", 0
-        self.articles: list[tuple[str, int]] = []
-        self.seen = 0
+        self.open = [Block("", 0, 0)]
+        self.parts = [Part(0, False)]
+        self.articles: list[Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in VOID:
             if tag == "br":
-                self.parts.append(" ")
+                self.texts.append(" ")
             elif tag not in INLINE:
                 self.end_line()
             return
         if self.skipped:
             self.depth += tag == self.skipped
             return
-        if tag not in INLINE:
-            self.end_line()
-        if tag in SKIPPED or tag == "header" and not self.articles or tag not in ("html", "body", "main") and self.hinted(tag, attrs):
+        if tag in INLINE:
+            if self.hints(tag, attrs):
+                self.skipped, self.depth = tag, 1
+            elif tag == "a":
+                self.linked = any(name == "href" for name, _ in attrs)
+            return
+        self.end_line()
+        if tag in SKIPPED:
             self.skipped, self.depth = tag, 1
+            return
+        if self.open[-1].tag == "p" or self.open[-1].tag == tag and tag in REPEATED:
+            self.open.pop()
+        _, part, article = self.open[-1]
+        hints = self.hints(tag, attrs)
+        beside = tag in BESIDE or tag == "header" and not article
+        if beside or hints or tag == "form":
+            self.parts.append(Part(part, beside or bool(hints & COMMENTS)))
+            part = len(self.parts) - 1
         elif tag in ("article", "main"):
-            self.seen += 1
-            self.articles.append((tag, self.seen))
+            self.articles.append(Block(tag, part, article))
+            article = article or len(self.articles)
+        self.open.append(Block(tag, part, article))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -83,11 +125,16 @@ class Page(HTMLParser):
             if not self.depth:
                 self.skipped = ""
             return
-        if tag not in INLINE:
-            self.end_line()
-        if tag in ("article", "main") and any(open_ == tag for open_, _ in self.articles):
-            while self.articles.pop()[0] != tag:
-                pass
+        if tag in INLINE:
+            self.linked &= tag != "a"
+            return
+        self.end_line()
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                del self.open[i:]
+                break
+            if self.open[i].tag in ("article", "main") and tag not in ("article", "main"):
+                break  # a stray end tag doesn't end the article
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # nobody asks for line numbers, and counting them takes time
@@ -97,18 +144,55 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
-            self.parts.append(data)
-
-    def hinted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        words = {w for name, value in attrs if name in ("class", "id", "role") for w in WORD.findall((value or "").lower())}
-        return bool(words & ({"comment", "comments"} if tag == "article" else HINTS))
+            self.texts.append(data)
+            if not self.linked:
+                self.prose += len(data.strip())
+
+    def hints(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """Words of the names that consist of hints only: "cookie-notice" does, "has-sidebar" doesn't."""
+        if tag in ("html", "body", "main"):
+            return set()
+        known = COMMENTS if tag == "article" else HINTS
+        names = [set(WORD.findall(n)) for name, value in attrs if name in ("class", "id", "role") for n in (value or "").lower().split()]
+        return set().union(*(words for words in names if words <= known))
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts.clear()
+        text = " ".join("".join(self.texts).split())
+        self.texts.clear()
         if text:
-            self.lines.append(Line(text, self.tags, self.articles[0][1] if self.articles else 0))
+            _, part, article = self.open[-1]
+            self.lines.append(Line(text, self.tags, article, part, self.prose))
             self.tags = 0
+        self.prose = 0
+
+    def main_lines(self) -> list[Line]:
+        """The lines without the parts that are no main text.
+
+        A part stays if the article stands in it, that is ``main`` or the only ``article``, or if
+        it holds most of the page's text; links don't count for that, nor do comments.
+        """
+        prose = [0] * len(self.parts)
+        for line in self.lines:
+            prose[line.part] += line.prose
+        for i in range(len(self.parts) - 1, 0, -1):
+            if not self.parts[i].always:
+                prose[self.parts[i].around] += prose[i]
+        stays = [not i or not part.always and 2 * prose[i] > prose[0] for i, part in enumerate(self.parts)]
+        mains = [block for block in self.articles if block.tag == "main"]
+        single = [block for block in self.articles if block.tag == "article" and (block.article or not mains)]
+        for block in mains + single * (len(single) == 1):
+            i = block.part
+            while i:
+                stays[i], i = True, self.parts[i].around
+        for i, part in enumerate(self.parts):
+            stays[i] &= stays[part.around]
+        kept, tags = [], 0
+        for line in self.lines:
+            tags += line.tags
+            if stays[line.part]:
+                kept.append(line._replace(tags=tags))
+                tags = 0
+        return kept
 
 
 def smoothed(ratios: np.ndarray, width: float) -> np.ndarray:
@@ -130,7 +214,7 @@ def main_text(html: str | None, width: float = 1.0, share: float = 0.5) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.main_lines()
     if not lines:
         return ""
     level = smoothed(np.array([len(line.text) / max(line.tags, 1) for line in lines]), width)

@@ -183,3 +183,15 @@ def test_main_text(spark):
     assert [main_text(x) for x in (None, "", "<![x>y", "plain &lt;text")] == ["", "", "y", "plain <text"]
     pages = spark.createDataFrame([(1, page, "own"), (2, None, "own")], "page_id long, html string, text string")
     assert [r.text for r in with_main_text(pages).orderBy("page_id").collect()] == [main_text(page), ""]
+
+
+def test_main_text_inside_hinted_elements():
+    text = "<p>" + "A sentence of the article. " * 9 + "</p>"
+    kept = main_text(text)
+    for wrapper in ('div class="content has-sidebar"', "div class=no-sidebar", "div class=widget", "form id=page"):
+        for inner in (text, f"<article>{text}</article>"):
+            page = f"<body><div class=menu><a href=x>Home</a></div><{wrapper}>{inner}</{wrapper.split()[0]}><div class=cookie-notice>We use cookies.</div>"
+            assert main_text(page) == kept, wrapper
+    comments = f"<div id=comments>{text * 5}</div>"
+    teasers = "<div class=related><article>One more</article><article>Another</article></div>"
+    assert main_text(f"<main>{text}{comments}</main>{teasers}") == main_text(f"<div>{text}</div>{comments}{teasers}") == kept
