@@ -3,7 +3,8 @@
 A streaming parser turns a page into lines, one for each block of text, and counts the tags
 met on the way. The ratio of text to tags, smoothed along the page by a Gaussian, is high in
 articles and low in menus and lists of links. Lines above a threshold mark the regions to
-keep, and a region is kept whole, short paragraphs included.
+keep: an article, or else what stands in one element from its first such line to its last. A
+region is kept whole, short paragraphs included.
 """
 
 from __future__ import annotations
@@ -39,13 +40,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end where the next of their kind starts.
 REPEATED = frozenset("dd dt li option td th tr".split())
 WORD = re.compile(r"[a-z]+")
+#: Characters a tag from which a line is text for certain; longer ones don't raise the threshold for the others.
+CERTAIN = 50
 
 
 class Line(NamedTuple):
     """Text of a block, the tags since the line before, and where it stands.
 
     ``article`` is the article around it (0: none), ``part`` the innermost part of the page that
-    may be left out (0: none), and ``prose`` counts the characters outside links.
+    may be left out (0: none), and ``prose`` counts the characters outside links. ``region`` is
+    the number of the element around the line's own.
     """
 
     text: str
@@ -53,6 +57,7 @@ class Line(NamedTuple):
     article: int
     part: int
     prose: int
+    region: int
 
 
 class Part(NamedTuple):
@@ -63,11 +68,12 @@ class Part(NamedTuple):
 
 
 class Block(NamedTuple):
-    """An open element, and the part and article that its text belongs to."""
+    """An open element, the part and article that its text belongs to, and its number."""
 
     tag: str
     part: int
     article: int
+    number: int
 
 
 class Page(HTMLParser):
@@ -80,7 +86,8 @@ class Page(HTMLParser):
         self.tags = self.prose = 0
         self.linked = False
         self.skipped, self.depth = "", 0
-        self.open = [Block("", 0, 0)]
+        self.open = [Block("", 0, 0, 0)]
+        self.blocks = 0
         self.parts = [Part(0, False)]
         self.articles: list[Block] = []
 
@@ -107,16 +114,17 @@ class Page(HTMLParser):
             return
         if self.open[-1].tag == "p" or self.open[-1].tag == tag and tag in REPEATED:
             self.open.pop()
-        _, part, article = self.open[-1]
+        _, part, article, _ = self.open[-1]
         hints = self.hints(tag, attrs)
         beside = tag in BESIDE or tag == "header" and not article
         if beside or hints or tag == "form":
             self.parts.append(Part(part, beside or bool(hints & COMMENTS)))
             part = len(self.parts) - 1
         elif tag in ("article", "main"):
-            self.articles.append(Block(tag, part, article))
+            self.articles.append(Block(tag, part, article, self.blocks))
             article = article or len(self.articles)
-        self.open.append(Block(tag, part, article))
+        self.blocks += 1
+        self.open.append(Block(tag, part, article, self.blocks))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -160,8 +168,8 @@ class Page(HTMLParser):
         text = " ".join("".join(self.texts).split())
         self.texts.clear()
         if text:
-            _, part, article = self.open[-1]
-            self.lines.append(Line(text, self.tags, article, part, self.prose))
+            _, part, article, _ = self.open[-1]
+            self.lines.append(Line(text, self.tags, article, part, self.prose, self.open[-2:][0].number))
             self.tags = 0
         self.prose = 0
 
@@ -206,9 +214,10 @@ def smoothed(ratios: np.ndarray, width: float) -> np.ndarray:
 def main_text(html: str | None, width: float = 1.0, share: float = 0.5) -> str:
     """Main text of a page, its blocks in order, one a line; empty for null and for pages without text.
 
-    Lines count as content whose smoothed ratio is above ``share`` of the page's deviation.
-    Of pages that mark articles, the articles with such lines are kept whole; of others, the
-    lines themselves. If nothing stands out, everything that isn't skipped is kept.
+    Lines count as content whose smoothed ratio is above ``share`` of the page's deviation, for
+    which ratios above ``CERTAIN`` count as that. Of pages that mark articles, the articles with
+    such lines are kept whole; of others, all from the first to the last such line of each
+    element. If nothing stands out, everything that isn't skipped is kept.
     """
     page = Page()
     page.feed(html or "")
@@ -217,13 +226,20 @@ def main_text(html: str | None, width: float = 1.0, share: float = 0.5) -> str:
     lines = page.main_lines()
     if not lines:
         return ""
-    level = smoothed(np.array([len(line.text) / max(line.tags, 1) for line in lines]), width)
-    content = level >= share * level.std()
+    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
+    content = smoothed(ratios, width) >= share * smoothed(np.minimum(ratios, CERTAIN), width).std()
     articles = {line.article for line, dense in zip(lines, content) if dense and line.article}
     if articles:
         kept = [line.text for line in lines if line.article in articles]
     else:
-        kept = [line.text for line, dense in zip(lines, content) if dense] or [line.text for line in lines]
+        ends: dict[int, list[int]] = {}
+        for i in np.flatnonzero(content).tolist():
+            ends.setdefault(lines[i].region, [i, i])[1] = i
+        change = np.zeros(len(lines) + 1, int)
+        for first, last in ends.values():
+            change[first] += 1
+            change[last + 1] -= 1
+        kept = [line.text for line, around in zip(lines, np.cumsum(change)) if around] or [line.text for line in lines]
     return "\n".join(kept)
 
 

@@ -195,3 +195,14 @@ def test_main_text_inside_hinted_elements():
     comments = f"<div id=comments>{text * 5}</div>"
     teasers = "<div class=related><article>One more</article><article>Another</article></div>"
     assert main_text(f"<main>{text}{comments}</main>{teasers}") == main_text(f"<div>{text}</div>{comments}{teasers}") == kept
+
+
+def test_main_text_keeps_regions_whole():
+    lines = ["word " * 20 + str(i) for i in range(20)]
+    lines[10] = "long " * 400 + "10"
+    lines[3:8] = ["Yes.", "No.", "Why?", "So.", "Oh."]
+    menu = "<div><ul>" + "<li><a href=x><b>Go</b></a></li>" * 12 + "</ul></div>"
+    page = f"<body>{menu}<div>{''.join(f'<p>{line}</p>' for line in lines)}</div>{menu}"
+    found = main_text(page).split("\n")
+    assert [line for line in found if line != "Go"] == [" ".join(line.split()) for line in lines]
+    assert found.count("Go") <= 4  # those next to the text
