@@ -6,7 +6,8 @@ together: the longer the common prefix, the more alike. Neighbours in these orde
 candidates; where many share a prefix, the region is followed to deeper components, and its
 most typical documents are compared with all others in it. Links are confirmed on the full
 sets, in rounds: once documents are known to belong together, no more of their pairs need
-to be looked at.
+to be looked at. Documents that still stand in a crowd at the last component are joined on
+their rarest shingles at the end, which misses no link between groups.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIZE, OWN = 64, 4
 REGION = 8
 #: How many of a large region's most typical documents are compared with all of it.
 TYPICAL = 3
+#: Bits of a shingle's hash that tell its place in the table of how common shingles are.
+COMMON_BITS = 19
 #: Bits of the filter that spares texts without candidates a shuffle.
 FILTER_BITS = 1 << 26
 SKETCH = "size long, print binary, prefix binary, rest binary"
@@ -81,7 +84,11 @@ def forest(sketched: DataFrame) -> DataFrame:
 
 
 def neighbours(rows: pa.Table, alike: float) -> pa.RecordBatch:
-    """Pairs of documents that stand close in sorted rows of the forest and whose signatures agree in a share of at least ``alike``."""
+    """Pairs of documents that stand close in sorted rows of the forest and whose signatures agree in a share of at least ``alike``.
+
+    A document paired with itself stands in a region that wasn't compared in full: one too
+    large at the last component, or one at either end of the rows, which may go on beyond.
+    """
     count = len(rows)
     column = rows["key"].combine_chunks()
     width = 4 * OWN + SIZE
@@ -99,6 +106,7 @@ def neighbours(rows: pa.Table, alike: float) -> pa.RecordBatch:
             rights.append(b[close])
             agreed.append(agree[close])
 
+    crowded = np.zeros(count, bool)
     open_ = np.ones(count, bool)  # documents in regions that are still too large
     start = np.concatenate([[True], tree[1:] != tree[:-1]])
     for depth in range(1, OWN + 1):
@@ -123,16 +131,23 @@ def neighbours(rows: pa.Table, alike: float) -> pa.RecordBatch:
             for leader in begin + np.argsort(-common, kind="stable")[:TYPICAL]:
                 compare(np.full(size - 1, leader), members[members != leader])
         open_ &= ~done
+        if depth == OWN:
+            crowded = open_ | (region == 0) | (region == region[-1])
+    own = np.unique(ids[crowded])
     left, right = ids[np.concatenate(lefts or [[]]).astype(np.int64)], ids[np.concatenate(rights or [[]]).astype(np.int64)]
     larger, smaller = np.maximum(left, right), np.minimum(left, right)
     order = np.lexsort((smaller, larger))
     larger, smaller, agree = larger[order], smaller[order], np.concatenate(agreed or [[]]).astype(np.int64)[order]
     new = np.concatenate([[True], (larger[1:] != larger[:-1]) | (smaller[1:] != smaller[:-1])])[: len(order)] & (larger != smaller)
-    return pa.RecordBatch.from_pydict({"a": larger[new], "b": smaller[new], "agree": agree[new]})
+    columns = {"a": (larger[new], own), "b": (smaller[new], own), "agree": (agree[new], np.full(len(own), SIZE))}
+    return pa.RecordBatch.from_pydict({name: np.concatenate(parts) for name, parts in columns.items()})
 
 
 def candidates(sketched: DataFrame, alike: float, block: int = 50_000) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` of documents that the forest finds alike, and in how many components they ``agree``."""
+    """Distinct pairs ``a`` > ``b`` of documents that the forest finds alike, and in how many components they ``agree``.
+
+    Documents in crowds are paired with themselves (see ``neighbours``).
+    """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -164,6 +179,61 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.filter(F.arrow_udf(similar, "boolean")(F.struct("_a", "_b"))).select("a", "b")
 
 
+def common_shingles(sets: DataFrame) -> np.ndarray:
+    """About how many of the sets hold a shingle, by the first ``COMMON_BITS`` bits of its hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COMMON_BITS, np.int64)
+        for batch in batches:
+            for own in batch["set"]:
+                np.add.at(total, np.frombuffer(own.as_buffer(), np.uint64) >> np.uint64(64 - COMMON_BITS), 1)
+        place = np.flatnonzero(total > 1)
+        yield pa.RecordBatch.from_pydict({"place": place, "sets": total[place]})
+
+    counted = sets.select("set").mapInArrow(count, "place long, sets long").groupBy("place").agg(F.sum("sets").alias("sets")).toArrow()
+    total = np.zeros(1 << COMMON_BITS, np.uint32)
+    total[counted["place"].to_numpy()] = np.minimum(counted["sets"].to_numpy(), 0xFFFFFFFF)
+    return total
+
+
+def across_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents of different ``group`` whose sets can share ``percent`` hundredths of their union.
+
+    With the shingles of all sets in one order, the first that two such sets share is among
+    the first few of both, and where it stands limits how many more they can share. With rare
+    shingles first, what many documents share comes too late to pair them. The order only
+    has to be the same for all sets, so rough counts do.
+    """
+    common = common_shingles(sets)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                shingles, counts, sizes, most = [], [], [], []
+                part = batch.slice(start, 256)
+                for own in part["set"]:
+                    own = np.frombuffer(own.as_buffer(), np.uint64)
+                    size = len(own)
+                    count = size + 1 - -(-percent * size // 100)
+                    shingles.append(own[np.lexsort((own, common[own >> np.uint64(64 - COMMON_BITS)]))[:count]].view(np.int64))
+                    # The size of the largest set that is similar enough if all from here on is shared.
+                    most.append(((100 + percent) * (size - np.arange(count)) - percent * size) // percent)
+                    counts.append(count)
+                    sizes.append(size)
+                rows = np.repeat(np.arange(len(part)), counts)
+                columns = {"shingle": np.concatenate(shingles), "id": part["id"].take(pa.array(rows)), "group": part["group"].take(pa.array(rows))}
+                yield pa.RecordBatch.from_pydict(columns | {"size": np.array(sizes)[rows], "most": np.concatenate(most)})
+
+    rows = saved(sets.select("id", "group", "set").mapInArrow(first, "shingle long, id long, group long, size long, most long"), "shingles")
+    shared = rows.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.min("size").alias("_least"), F.max("most").alias("_most"))
+    shared = saved(shared.filter("_low < _high and _least <= _most").select(F.col("shingle").alias("id")), "shared")
+    named = rows.select(F.col("shingle").alias("id"), F.struct("id", "group", "size", "most").alias("doc"))
+    left = probably_in(named, shared)
+    right = left.select("id", F.col("doc").alias("other"))
+    met = left.join(right, "id").filter("doc.group > other.group and doc.size <= other.most and other.size <= doc.most")
+    return met.select(F.greatest("doc.id", "other.id").alias("a"), F.least("doc.id", "other.id").alias("b")).distinct()
+
+
 def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Leave out most rows whose ``id`` is not in ``ids``, without a shuffle.
 
@@ -196,9 +266,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     usable = sketched.filter("id is not null and size > 0")
     classes = saved(usable.groupBy("print").agg(F.min("id").alias("first")), "classes")
     firsts = usable.join(classes, (F.col("id") == F.col("first")) & (sketched["print"] == classes["print"]), "left_semi")
-    pairs = saved(candidates(firsts, alike=percent / 100 - 0.22), "candidates")
+    near = saved(candidates(firsts, alike=percent / 100 - 0.22), "candidates")
+    pairs, crowded = near.filter("a != b"), near.filter("a = b").select(F.col("a").alias("id"))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     encode = column_function(lambda texts: pa.array([own.tobytes() for own in shingle_sets(texts, words)], pa.binary()), "binary")
     texts = probably_in(docs.select(F.col("doc_id").alias("id"), "text"), wanted).join(wanted, "id").dropDuplicates(["id"])
     sets = saved(texts.select("id", encode("text").alias("set")), "sets")
@@ -212,7 +283,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
     rest = pairs.join(best, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
     rest = rest.filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-    groups = connected_components(links.union(confirmed(rest, sets, percent)))
+    links = saved(links.union(confirmed(rest, sets, percent)), "links")
+
+    # Last, what the forest can have missed where many documents are alike.
+    groups = connected_components(links)
+    crowd = sets.join(crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select("id", "set", F.coalesce("component", "id").alias("group"))
+    groups = connected_components(links.union(confirmed(across_groups(crowd, percent), sets, percent)))
 
     members = classes.join(groups, F.col("first") == F.col("node"), "left").select("print", F.coalesce("component", "first").alias("component_id"))
     found = sketched.join(members, "print", "left")

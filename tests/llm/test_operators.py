@@ -74,6 +74,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_documents_with_a_large_template(spark):
+    rng = random.Random(7)
+    words = vocabulary(rng, "abcdefgh", 5000)
+    template, texts = prose(rng, 74, words), []
+    for _ in range(400):  # two that share 75 of 95 shingles; with all others they share 70 of 100
+        start = prose(rng, 5, words)
+        texts += [f"{template} {start} {prose(rng, 10, words)}" for _ in range(2)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(800)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (205, 200), (205, 203)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
