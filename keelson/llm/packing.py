@@ -8,97 +8,29 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.words import column_function, strings
+from keelson.llm.encoder import Encoder
+from keelson.llm.words import column_function
 from keelson.session import run_folder
 
 #: Id that ends each document.
 END = 2
 PIECES = "array<struct<piece: int, start: bigint, length: int, ids: binary>>"
-#: Words encoded at a time.
-LINES = 10_000
 #: Into how many parts the pieces of one length are dealt, so that no task ranks all of them.
 PARTS = 256
 
 
-class Encoder:
-    """Token ids of whole texts by a byte-level BPE tokenizer.
-
-    Such a tokenizer never joins what single spaces part from letters around them, so each
-    distinct word, with the space before it, is encoded once and looked up afterwards. Texts
-    with other white space next to a space are encoded as a whole.
-    """
-
-    def __init__(self, description: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(description)
-
-        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has."""
-        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
-
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``encode``, faster, for texts without white space but a first space: many are encoded as lines of one text."""
-        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), LINES):
-            lines = words[start : start + LINES]
-            found = np.array(self.tokenizer.encode_batch_fast(["\n".join([*lines, ""])], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(found == self.newline[0])
-            if len(self.newline) != 1 or len(ends) != len(lines):
-                raise ValueError("not a byte-level tokenizer that splits words at white space")
-            counts.append(np.diff(ends, prepend=-1) - 1)
-            ids.append(np.delete(found, ends))
-        return np.concatenate(ids), np.concatenate(counts)
-
-    def documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, with ``END`` after them."""
-        parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
-        offsets = parts.offsets.to_numpy().astype(np.int64)
-        offsets -= offsets[0]
-        # A word that starts a text has no space before it: mark it, so that it is a word of its own.
-        words = parts.flatten()
-        first = np.zeros(len(words), bool)
-        first[offsets[:-1]] = True
-        coded = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "").dictionary_encode()
-        codes, known = coded.indices.to_numpy(), strings(coded.dictionary)
-        bare = [word.removeprefix(" ") for word in known]
-        plain = np.array([word.split() == [word] for word in bare], bool)
-        unsafe = np.zeros(len(known), bool)
-        unsafe[~plain] = [not bare[i] or bare[i][0].isspace() or bare[i][-1].isspace() for i in np.flatnonzero(~plain)]
-        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
-        words, others = self.encode_words([known[i] for i in np.flatnonzero(plain)]), self.encode([known[i] for i in np.flatnonzero(~plain)])
-        ids, counts = np.concatenate([words[0], others[0]]), np.empty(len(known), np.int64)
-        counts[order] = np.concatenate([words[1], others[1]])
-        starts = np.empty(len(known), np.int64)
-        starts[order] = np.cumsum(counts[order]) - counts[order]
-        for text, start, stop in zip(range(len(texts)), offsets, offsets[1:]):
-            own = codes[start:stop]
-            if stop - start > 1 and unsafe[own].any():
-                found = self.encode([texts[text].as_py()])[0]
-            else:
-                lengths = counts[own]
-                found = ids[np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
-            yield np.append(found, np.uint32(END))
-
-
 def pieces_of(texts: pa.Array, encoder: Encoder, length: int) -> pa.Array:
     """The pieces of each text, as ``PIECES``."""
     ends, numbers, starts, lengths, ids = [0], [], [], [], []
-    for own in encoder.documents(texts):
+    for own in encoder.texts(texts):
+        own = np.append(own, np.uint32(END))
         start, stop = 0, (len(own) - 1) % length + 1
         while start < len(own):
             numbers.append(len(numbers) - ends[-1])

@@ -13,16 +13,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import language, quality, toxicity
+from keelson.llm import language, quality, toxicity, whitening
 from keelson.llm.ball_tree import largest_products
 from keelson.llm.html_text import with_main_text
 from keelson.llm.mixing import mix
 from keelson.llm.near_duplicates import near_duplicates
 from keelson.llm.packing import pack, tokenized
 from keelson.llm.sampling import labelled_texts, remainder, texts_by_value
+from keelson.llm.token_files import read_token_files, write_token_files
 from keelson.llm.urls import Rule, judge
 from keelson.llm.vantage_tree import nearest_products
 from keelson.llm.vector_search import usable
+from keelson.session import run_folder
 from keelson.sources.tables import read_table
 
 #: Weights of the sources in order, and how often a source may be repeated.
@@ -33,6 +35,8 @@ LABELLED, PER_LANGUAGE = 2000, 300
 GOOD, TOXIC = 0.7, 0.5
 #: Tokens in a sequence, and the tokenizer's file in the folder that TOKENIZER_DIR names.
 SEQUENCE, TOKENIZER = 1024, "byte_bpe_50k.json"
+#: Id after each document of a token file, and the most components of a whitened vector.
+END, COMPONENTS = 0, 32
 URL_RULES = [
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -119,3 +123,32 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), SEQUENCE)
     placed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
     return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def whiten_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every vector, on whole numbers far from 0, and how well they came out.
+
+    ``deviation`` is the squared distance of the whole numbers from their sums' mean, times the
+    squared count; it is exact, and where a long can't hold it the query fails.
+    """
+    vectors = read_table(spark, sf_dir, "embeddings").filter(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("vector"))
+    model = whitening.fit(vectors)
+    error = whitening.identity_error(vectors, model, COMPONENTS)
+    count, totals = F.lit(model.count), F.array(*[F.lit(int(x)) for x in model.total]).cast("array<long>")
+    squares = F.zip_with("vector", totals, lambda x, total: (count * x - total) * (count * x - total))
+    explained = F.array(*[F.lit(float(x)) for x in model.variances[:COMPONENTS] / model.trace]).cast("array<double>")
+    found = whitening.with_whitened(vectors, model, COMPONENTS).withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b))
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), count.cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def store_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document lies in token files, and a checksum of its ids, read back from them."""
+    folder = run_folder(spark, "token-files")
+    write_token_files(read_table(spark, sf_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
