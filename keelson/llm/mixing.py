@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.llm.components import saved
 
 #: A document with more than one of so many parts of its source's words is large.
 LARGE = 50
@@ -51,9 +52,9 @@ def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: int = 7) -
     by one and are taken alike; an empty or null text is size 0. Only ids, sizes and sources
     are shuffled, never texts.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 2)
-    sized = docs.drop("source_size", "target", "copies").withColumn("size", count_words(F.col("text"))).withColumn("_draw", draw)
-    drawn = sized.select("source", "_draw", "size", F.shiftright("_draw", 50).alias("_part"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), 2)
+    sized = docs.select(F.struct("*").alias("_doc"), docs["source"].alias("source"), count_words(docs["text"]).alias("size"), draw.alias("_draw"))
+    drawn = saved(sized.select("source", "_draw", "size", F.shiftright("_draw", 50).alias("_part")), "sizes")
 
     parts = drawn.groupBy("source", "_part").agg(F.sum("size").alias("_size"))
     sources = parts.groupBy("source").agg(F.sum("_size").alias("source_size"))
@@ -61,7 +62,8 @@ def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: int = 7) -
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
     rate = F.col("target") / F.greatest("source_size", F.lit(1))
     planned = targets(sources.withColumn("weight", weight), epochs).withColumn("_rate", rate - F.floor(rate))
-    planned = planned.select(F.col("source").alias("_source"), "source_size", "target", F.floor(rate).alias("_whole"), "_rate")
+    # Once saved, the plan's size is known, and Spark sends it to the documents where it is small.
+    planned = saved(planned.select(F.col("source").alias("_source"), "source_size", "target", F.floor(rate).alias("_whole"), "_rate"), "plan")
     same_source = F.col("source").eqNullSafe(F.col("_source"))
 
     # Large documents, at most LARGE of a source, are drawn first, so that small ones can make up for what they miss.
@@ -73,6 +75,7 @@ def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: int = 7) -
         F.max(F.when(F.col("_fits"), F.col("_draw"))).alias("_large_cut"), F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0)).alias("_large_taken")
     )
     planned = _with(planned, large).withColumn("_left", F.col("_rate") * F.col("source_size") - F.coalesce("_large_taken", F.lit(0)))
+    planned = saved(planned, "plan")
 
     # Running sizes of the others in the order of the draw: by parts of the source first, then inside
     # the only part in which they can meet what is left of the target.
@@ -88,11 +91,12 @@ def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: int = 7) -
     cuts = inside.withColumn("_middle", middle).groupBy("_source").agg(
         F.coalesce(F.max(F.when(F.col("_middle") <= F.col("_left"), F.col("_draw"))), F.min(F.shiftleft("_part", 50)) - 1).alias("_cut")
     )
-    planned = _with(planned, cuts.union(ends))
+    planned = saved(_with(planned, cuts.union(ends)), "plan")
     cut = F.when(F.col("size") * LARGE > F.col("source_size"), F.col("_large_cut")).otherwise(F.col("_cut"))
     copies = F.col("_whole") + F.coalesce(F.col("_draw") <= cut, F.lit(False)).cast("int")
-    joined = sized.join(planned, same_source)
-    return joined.withColumn("copies", copies.cast("int")).select(*sized.drop("_draw").columns, "source_size", "target", "copies")
+    added = {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"), "copies": copies.cast("int")}
+    own = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in added]
+    return sized.join(planned, same_source).select(*own, *[value.alias(name) for name, value in added.items()])
 
 
 def _with(planned: DataFrame, more: DataFrame) -> DataFrame:

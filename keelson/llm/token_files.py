@@ -85,14 +85,22 @@ def read_blocks(file) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray
         yield [key if known else None for key, known in zip(keys, there)], lengths, numbers
 
 
-def ranked_ids(tokens: DataFrame) -> np.ndarray:
+def ids_of(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a binary column in a row, and where each document's start and the last ones end."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1].astype(np.int64)
+    data = column.buffers()[2]
+    ids = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(kind) if data else np.zeros(0, kind)
+    return ids, (ends - ends[0]) // ids.itemsize
+
+
+def ranked_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     """All token ids that occur in ``ids`` by falling frequency, then by id: no more than the tokenizer has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            if len(batch):
+                own = np.bincount(ids_of(batch["ids"], kind)[0], minlength=len(total))
                 own[: len(total)] += total
                 total = own
         there = np.flatnonzero(total)
@@ -108,22 +116,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int) ->
 
     ``tokenizer`` is the path of a tokenizer's JSON description; ``end`` is the id after each
     document. A null text is empty. Rows without ``doc_id`` come first; rows that repeat one
-    are all written, by their ids. Each task writes one file under a name of its own, and a
+    are all written, in the order of a hash of their text. Each task writes one file under a name of its own, and a
     file counts only once Spark has accepted its task, so tasks can run again. ``folder``
     is a path or URI that every executor reaches, also without Spark.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
         description = spark.sparkContext.broadcast(file.read())
+    most = max(end, *Encoder(description.value).tokenizer.get_vocab().values())
+    kind = "<u2" if most < 1 << 16 else "<u4"
     encoders: list[Encoder] = []
 
     def encode(texts: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(Encoder(description.value))
-        return pa.array([np.append(ids, np.uint32(end)).astype("<u4").tobytes() for ids in encoders[0].texts(texts)], pa.binary())
+        return pa.array([np.append(ids, np.uint32(end)).astype(kind).tobytes() for ids in encoders[0].texts(texts)], pa.binary())
 
-    tokens = saved(docs.select("doc_id", column_function(encode, "binary")("text").alias("ids")), "tokens")
-    by_rank = ranked_ids(tokens)
+    tokens = saved(docs.select("doc_id", F.xxhash64("text").alias("tie"), column_function(encode, "binary")("text").alias("ids")), "tokens")
+    by_rank = ranked_ids(tokens, kind)
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
     shared = spark.sparkContext.broadcast(ranks)
@@ -136,18 +146,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int) ->
         held, size, docs, numbers = [], 0, 0, 0
         with FileSystem.from_uri(folder)[0].open_output_stream(f"{root}/{name}") as file:
             for batch in batches:
-                for key, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                    own = shared.value[np.frombuffer(ids.as_buffer(), "<u4")]
-                    held.append((key, own))
-                    size, docs, numbers = size + len(own), docs + 1, numbers + len(own)
+                ids, ends = ids_of(batch["ids"], kind)
+                own = shared.value[ids]
+                for key, start, stop in zip(batch["doc_id"].to_pylist(), ends, ends[1:]):
+                    held.append((key, own[start:stop]))
+                    size += stop - start
                     if size >= BLOCK:
                         file.write(block(held))
                         held, size = [], 0
+                docs, numbers = docs + len(batch), numbers + len(own)
             if held:
                 file.write(block(held))
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "docs": [docs], "ids": [numbers]})
 
-    ordered = tokens.repartitionByRange("doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", F.xxhash64("ids"))
+    ordered = tokens.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     ordered.mapInArrow(write, "part long, file string, docs long, ids long").write.parquet(f"{folder}/files")
 
 

@@ -46,6 +46,8 @@ def column_function(work: Callable[[pa.Array], pa.Array], returns: str) -> Calla
 
     Whole texts are long rows, so a session that still has Spark's default of 10,000 rows in
     an Arrow batch is set to 1,000: each batch is held by the executor and by Python at once.
+    Spark is told that results may differ between calls, or else it would run the work a
+    second time for filters on the column.
     """
     conf = SparkSession.active().conf
     if conf.get(BATCH_ROWS) == "10000":
@@ -54,9 +56,10 @@ def column_function(work: Callable[[pa.Array], pa.Array], returns: str) -> Calla
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.concat_arrays([work(part) for part in slices(batch)]) if len(batch) else work(batch)
+            pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, returns)
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -56,7 +56,7 @@ def test_files_hold_all_documents_in_order(spark):
     plain.encode_special_tokens = True
     want = sorted(((-1e9 if key is None else key), plain.encode(text or "", add_special_tokens=False).ids + [0]) for key, text, _ in rows)
     assert sorted(((-1e9 if r.doc_id is None else r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in found) == want
-    assert [-1e9 if r.doc_id is None else r.doc_id for r in found] == [key for key, _ in want]
+    assert [-1e9 if r.doc_id is None else r.doc_id for r in found] == [key for key, _ in want]  # in order
     assert [r.start for r in found] == (np.cumsum([0] + [r.n_tokens for r in found])[:-1]).tolist()
     write_token_files(docs.filter(F.lit(False)), folder + "-empty", BYTES, 0)
     assert read_token_files(spark, folder + "-empty").count() == 0
