@@ -6,11 +6,11 @@ import sys
 import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.schema import OP, PERSON, PERSON_OUT
+from keelson.schema import OP, PERSON, PERSON_OUT, key_columns
 
 
 def conform_positional(df: DataFrame, schema: T.StructType = PERSON,
@@ -53,27 +53,28 @@ def project_fields(df: DataFrame, requested: Sequence[str] | None,
     )
 
 
-def conform_for_sink(df: DataFrame, target: T.StructType, op: str | None = None) -> DataFrame:
-    """Lay rows out in the target's column order and types, optionally tagging the write op."""
-    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields],
-                    *[c for c in df.columns if c.startswith("_") and c != OP])
-    return out if op is None else out.withColumn(OP, F.lit(op))
+def conform_for_sink(df: DataFrame, target: T.StructType, op: Column, *more: Column) -> DataFrame:
+    """Rows in the target's column order and types, tagged with their write operation, then ``more`` columns.
+
+    Columns are found by name; those that the target lacks are left out.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields], op.alias(OP), *more)
 
 
-def project_tombstone(df: DataFrame, record: T.StructType = PERSON, key: str = "id") -> DataFrame:
+def project_tombstone(df: DataFrame, record: T.StructType = PERSON, key: str | Sequence[str] = "id") -> DataFrame:
     """Key-only delete records: the key kept, every other field null, no row for a null key."""
-    return df.where(F.col(key).isNotNull()).select(
-        *[F.col(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in record.fields]
+    keys = key_columns(key)
+    return df.dropna(subset=keys).select(
+        *[F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in record.fields]
     )
 
 
-def tap(df: DataFrame, label: str) -> DataFrame:
-    """Pass rows through unchanged and report how many went by, as observed metric ``label``.
+def tap(df: DataFrame, seen: Observation) -> DataFrame:
+    """Pass rows through unchanged and count them: ``seen.get["rows"]`` once the first action on them has ended.
 
-    The count is computed while the result is produced (no second pass) and is available
-    from the query's observed metrics or a query listener.
+    The count is made while the rows are produced, without a second pass.
     """
-    return df.observe(label, F.count(F.lit(1)).alias("rows"))
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"))
 
 
 def print_rows(df: DataFrame, line, label: str, write=None) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.scalar import as_timestamp
@@ -80,6 +80,24 @@ def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span:
     )
 
 
+def change_rows(previous: Column, payload: Sequence[str]) -> Column:
+    """What a valid write changes, given the key's ``previous`` write (a struct with ``op``, or null): an array of
+    change kind, order and carried ``row``, null if nothing changes."""
+    was_live = F.coalesce(previous["op"] == UPSERT, F.lit(False))
+    is_upsert = F.col(OP) == UPSERT
+    new_row = F.struct(*[F.col(c).alias(c) for c in payload])
+    old_row = F.struct(*[previous[c].alias(c) for c in payload])
+
+    def change(kind: str, row, sub: int):
+        return F.struct(F.lit(kind).alias(CHANGE), F.lit(sub).alias(SUB), row.alias("row"))
+
+    return (
+        F.when(is_upsert & was_live, F.array(change(UPDATE_BEFORE, old_row, 0), change(UPDATE_AFTER, new_row, 1)))
+        .when(is_upsert, F.array(change(INSERT, new_row, 0)))
+        .when(was_live, F.array(change(DELETED, old_row, 0)))
+    )
+
+
 def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                    carry: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
                    split_span: int = SPLIT_SPAN,
@@ -127,20 +145,7 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     )
     joined = lagged.join(edges, on=split, how="left")
 
-    prev = F.coalesce(F.col("_prev"), F.col("_edge"))
-    was_live = F.coalesce(prev["op"] == UPSERT, F.lit(False))
-    is_upsert = F.col(OP) == UPSERT
-    new_row = F.struct(*[F.col(c).alias(c) for c in payload])
-    old_row = F.struct(*[prev[c].alias(c) for c in payload])
-
-    def change(kind: str, row, sub: int):
-        return F.struct(F.lit(kind).alias(CHANGE), F.lit(sub).alias(SUB), row.alias("row"))
-
-    rows = (
-        F.when(is_upsert & was_live, F.array(change(UPDATE_BEFORE, old_row, 0), change(UPDATE_AFTER, new_row, 1)))
-        .when(is_upsert, F.array(change(INSERT, new_row, 0)))
-        .when(was_live, F.array(change(DELETED, old_row, 0)))
-    )
+    rows = change_rows(F.coalesce(F.col("_prev"), F.col("_edge")), payload)
     exploded = joined.select(key, VERSION, SEQ, *carry, F.explode(rows).alias("_c"))
     return exploded.select(
         F.col(f"_c.{CHANGE}").alias(CHANGE),

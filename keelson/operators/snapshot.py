@@ -13,20 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.schema import OP, ORDER, PERSON_PAYLOAD, UPSERT, VERSION
+from keelson.schema import OP, ORDER, PERSON_PAYLOAD, UPSERT, VERSION, key_columns
 from keelson.sources.tables import accepted_appends, valid_writes
 
 
-def last_writes(writes: DataFrame, key: str = "id", columns: Sequence[str] = (OP, *PERSON_PAYLOAD),
+def last_writes(writes: DataFrame, key: str | Sequence[str] = "id", columns: Sequence[str] = (OP, *PERSON_PAYLOAD),
                 order: Sequence[str] = ORDER) -> DataFrame:
-    """One row per key: the key and ``columns`` of its last write by ``order``."""
-    cols = [c for c in columns if c != key]
+    """One row per key (of one or more columns): the key and ``columns`` of its last write by ``order``."""
+    keys = key_columns(key)
+    cols = [c for c in columns if c not in keys]
     fields = cols + [o for o in order if o not in cols]
-    last = writes.groupBy(key).agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("_last"))
-    return last.select(key, *[F.col(f"_last.{c}").alias(c) for c in fields])
+    last = writes.groupBy(*keys).agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("_last"))
+    return last.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in fields])
 
 
-def snapshot(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
+def snapshot(writes: DataFrame, key: str | Sequence[str] = "id", payload: Sequence[str] = PERSON_PAYLOAD,
              keep: Sequence[str] = ()) -> DataFrame:
     """Live rows of a keyed table: keys whose last valid write is an UPSERT, with its values.
 
@@ -35,7 +36,7 @@ def snapshot(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON
     overwrite earlier values; an UPSERT after a DELETE brings a key back.
     """
     last = last_writes(valid_writes(writes, key, dedupe=False), key, (OP, *payload, *keep))
-    return last.where(F.col(OP) == UPSERT).select(key, *payload, *keep)
+    return last.where(F.col(OP) == UPSERT).select(*key_columns(key), *payload, *keep)
 
 
 def snapshot_as_of(writes: DataFrame, version: int, key: str = "id",

@@ -8,7 +8,9 @@ incremental consumers. Log tables are read from earliest, from a cut or from a t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.projection import print_rows, project_fields, tap
@@ -18,15 +20,27 @@ from keelson.operators import snapshot as sn
 from keelson.plans.sql import ACCEPTED_LOG_SQL, CHANGELOG_SQL, snapshot_sql
 from keelson.schema import CHANGE, PERSON_FIELDS, PERSON_OUT, SEQ, TS, VERSION
 from keelson.functions.scalar import as_timestamp
+from keelson.session import run_folder
 from keelson.sources.catalog import saved_cut, start_time
 from keelson.sources.tables import accepted_appends, read_table
 
+LOG = logging.getLogger(__name__)
+
 CHANGE_COLUMNS = [CHANGE, *PERSON_FIELDS, VERSION, SEQ]
 
 
-def _print_changes(df: DataFrame, label: str) -> DataFrame:
-    line = F.concat(F.col(CHANGE), F.lit(" "), render_person(processed_time=None))
-    return tap(print_rows(df, line, label), f"{label}.rows")
+def _printed(df: DataFrame, line: Column, job: str) -> DataFrame:
+    """Print each row's ``line`` under a label and keep the row below the shared folder, so that rows are printed
+    once however often the result is read; the number of rows is logged when all are through."""
+    seen = Observation(job)
+    kept = run_folder(df.sparkSession, job)
+    tap(print_rows(df, line, job), seen).write.parquet(kept)
+    LOG.info("%s: %d rows seen", job, seen.get["rows"])
+    return df.sparkSession.read.schema(df.schema).parquet(kept)
+
+
+def _print_changes(df: DataFrame, job: str) -> DataFrame:
+    return _printed(df, F.concat(F.col(CHANGE), F.lit(" "), render_person(processed_time=None)), job)
 
 
 # --- keyed table: snapshots --------------------------------------------------------------
@@ -75,7 +89,7 @@ SCAN_CHANGELOG_EARLIEST_SQL = f"SELECT _change, id, name, age, score, _version,
 def scan_changelog_earliest(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed person table's whole change history, printed under a label and counted."""
     changes = cl.changelog(read_table(spark, folder, "person_writes")).select(*CHANGE_COLUMNS)
-    return _print_changes(changes, "earliest")
+    return _print_changes(changes, "scan_changelog_earliest")
 
 
 RANGE_FROM, RANGE_TO = 240, 480
@@ -111,7 +125,7 @@ def scan_full(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot at the cut saved by the ``scan_full`` job, then every later change, printed."""
     cut = saved_cut(spark, folder, "scan_full")
     changes = cl.scan_full(read_table(spark, folder, "person_writes"), cut).select(*CHANGE_COLUMNS)
-    return _print_changes(changes, "full")
+    return _print_changes(changes, "scan_full")
 
 
 SCAN_LATEST_SQL = (
@@ -124,7 +138,7 @@ def scan_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Changes made after the ``scan_latest`` job first started (its saved cut), printed."""
     cut = saved_cut(spark, folder, "scan_latest")
     changes = cl.scan_latest(read_table(spark, folder, "person_writes"), cut).select(*CHANGE_COLUMNS)
-    return _print_changes(changes, "latest")
+    return _print_changes(changes, "scan_latest")
 
 
 SCAN_TIMESTAMP_SQL = (
@@ -159,7 +173,7 @@ def project_fields_scan(spark: SparkSession, folder: str) -> DataFrame:
     changes = cl.scan_full(writes, cut, payload=payload)
     projected = project_fields(changes, PROJECT_FIELDS_REQUEST, PERSON_OUT)
     line = render_person(age=F.lit(None).cast("int"))
-    return tap(print_rows(projected, line, "projected"), "projected.rows")
+    return _printed(projected, line, "project_fields")
 
 
 CHANGELOG_COUNTS_SQL = f"""

@@ -19,7 +19,7 @@ from keelson.plans.jobs import (
 )
 from keelson.plans.feeds import JOB_REPLICATE_FEED_SQL
 from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_EARLIEST_SQL, SCAN_FULL_SQL, SCAN_LATEST_SQL
-from keelson.plans.sql import ACCEPTED_LOG_SQL
+from keelson.plans.sql import ACCEPTED_LOG_SQL, snapshot_sql
 from keelson.schema import CHANGE, PERSON_FEED
 from keelson.session import run_folder
 from keelson.sources.catalog import saved_cut
@@ -28,6 +28,7 @@ from keelson.streaming.enrich import read_enriched, start_log_enrichment
 from keelson.streaming.jobs import FEED_PAYLOAD, start_checkpointed_upsert, start_feed_replica
 from keelson.streaming.recovery import run_with_restarts
 from keelson.streaming.scans import read_keyed_scan, start_keyed_scan, start_log_scan
+from keelson.streaming.totals import daily_table, read_score_by_age, start_daily_metrics, start_score_by_age
 
 __all__ = ["JOB_CHECKPOINTED_UPSERT_SQL", "JOB_REPLICATE_FEED_SQL"]
 
@@ -155,3 +156,30 @@ def log_scan_stream(spark: SparkSession, folder: str, cut: int = 600, since: int
         rows = spark.read.parquet(f"{run}/{start}")
         found.append(rows.select(F.lit(start).alias("start"), "id", "name", "age", "score", "_version", "_seq", "_ts"))
     return reduce(DataFrame.unionByName, found)
+
+
+JOB_SCORE_BY_AGE_SQL = f"""
+SELECT age, count(*) AS persons, avg(score) FILTER (WHERE isfinite(score)) AS mean_score FROM ({snapshot_sql()}) GROUP BY age
+"""
+
+
+def job_score_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of persons and their mean score by age, kept current while the keyed person table is followed."""
+    run = run_folder(spark, "job_score_by_age")
+    source = stream_table(spark, folder, "person_writes", read_table(spark, folder, "person_writes").schema, maxFilesPerTrigger=1000)
+    start_score_by_age(spark, source, f"{run}/ages", f"{run}/checkpoint").awaitTermination()
+    return read_score_by_age(spark, f"{run}/ages")
+
+
+JOB_DAILY_METRICS_SQL = f"""
+SELECT id, CAST(_ts AS DATE) AS day, count(*) AS appends, avg(score) FILTER (WHERE isfinite(score)) AS mean_score
+FROM ({ACCEPTED_LOG_SQL}) WHERE id IS NOT NULL GROUP BY ALL
+"""
+
+
+def job_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted log writes and their mean score by person and day, in a table with both as its key."""
+    run = run_folder(spark, "job_daily_metrics")
+    source = stream_table(spark, folder, "person_log", read_table(spark, folder, "person_log").schema, maxFilesPerTrigger=1000)
+    start_daily_metrics(spark, source, f"{run}/person_daily", f"{run}/checkpoint").awaitTermination()
+    return daily_table(spark, f"{run}/person_daily").live_rows().select("id", "day", "appends", "mean_score")

@@ -142,12 +142,9 @@ SNAPSHOT_FROM_BASE_SQL = snapshot_sql()
 def snapshot_from_base(spark: SparkSession, folder: str, cut: int = COMPACT_CUT) -> DataFrame:
     """The current snapshot read from a compacted base at ``cut`` plus the writes after it.
 
-    The base (one live write per key as of ``cut``) is saved as a new table; readers then
-    scan it and only the newer writes, and get the same snapshot as from the whole history.
+    The base (the last write per key as of ``cut``) is saved beside the table, which finds it by
+    itself from then on and reads no older write.
     """
-    run = run_folder(spark, "snapshot_from_base")
-    writes = read_table(spark, folder, "person_writes")
-    base = LogTable(spark, f"{run}/person_writes_base")
-    base.append(compact_writes(writes, cut))
-    later = writes.where(F.col("_version") > cut)
-    return snapshot(base.read().unionByName(later))
+    table = person_table(spark, folder, "snapshot_from_base")
+    table.compact(cut)
+    return table.live_rows()

@@ -67,3 +67,8 @@ WRITE_META = T.StructType(
 def with_fields(schema: T.StructType, extra: T.StructType) -> T.StructType:
     """Concatenate two struct types, keeping field order."""
     return T.StructType(list(schema.fields) + list(extra.fields))
+
+
+def key_columns(key) -> list[str]:
+    """Names of a table's key columns, given as one name or as several."""
+    return [key] if isinstance(key, str) else list(key)

@@ -69,6 +69,23 @@ def column_ddl(columns) -> str:
     return ", ".join(parts)
 
 
+#: What a stored write has besides its record, as DDL.
+WRITE_COLUMNS = "_op STRING, _seq BIGINT, _ts TIMESTAMP, _batch STRING, _version BIGINT"
+
+
+def live_rows_sql(name: str, declaration) -> str:
+    """SQL of a declared keyed table's live rows, from its table of writes."""
+    keys = [f"`{c}`" for c in declaration["key_columns"]]
+    columns = [f"`{c['name']}`" for c in declaration["columns"]]
+    rest = [c for c in columns if c not in keys]
+    set_keys = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    return f"""
+SELECT {', '.join(c if c in keys else f'_last.{c}' for c in columns)} FROM (
+  SELECT {', '.join(keys)}, max_by(struct({', '.join(['_op', *rest])}), struct(_version, _seq)) AS _last
+  FROM {name}_writes WHERE _op IN ('UPSERT', 'DELETE') AND {set_keys} GROUP BY {', '.join(keys)}
+) WHERE _last._op = 'UPSERT'"""
+
+
 def create_declared_tables(spark: SparkSession, catalog: DataFrame, location: str,
                            database: str = "keelson") -> list[str]:
     """Create every declared table empty, as a Parquet table in ``database`` stored below
@@ -77,7 +94,8 @@ def create_declared_tables(spark: SparkSession, catalog: DataFrame, location: st
     Tables are external: replacing a declaration drops only the catalog entry, never data
     written earlier. The key columns, kind and bucket count are kept as table properties;
     :func:`open_declared_table` reads them to give a writer that refuses operations the kind
-    does not allow. Declarations are a handful of rows, so they are read on the driver and
+    does not allow. SQL on a keyed table shows its live rows: the name is that of a view, and
+    the writes are in the table ``<name>_writes`` behind it. Declarations are a handful of rows, so they are read on the driver and
     issued as DDL one table at a time.
     """
     from keelson.session import shared_root
@@ -94,11 +112,15 @@ def create_declared_tables(spark: SparkSession, catalog: DataFrame, location: st
         prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         comment = decl["comment"]
         comment_sql = "" if comment is None else " COMMENT '" + comment.replace("'", "\\'") + "'"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({column_ddl(decl['columns'])}) USING parquet"
-            f" LOCATION '{location}/{decl['table_name']}'{comment_sql} TBLPROPERTIES ({prop_sql})"
-        )
+        for old in (name, f"{name}_writes"):
+            kind = "VIEW" if spark.catalog.tableExists(old) and spark.catalog.getTable(old).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {old}")
+        location_sql = f"USING parquet LOCATION '{location}/{decl['table_name']}'"
+        if decl["kind"] == "keyed":
+            spark.sql(f"CREATE TABLE {name}_writes ({column_ddl(decl['columns'])}, {WRITE_COLUMNS}) {location_sql} PARTITIONED BY (_version)")
+            spark.sql(f"CREATE VIEW {name}{comment_sql} TBLPROPERTIES ({prop_sql}) AS {live_rows_sql(name, decl)}")
+        else:
+            spark.sql(f"CREATE TABLE {name} ({column_ddl(decl['columns'])}) {location_sql}{comment_sql} TBLPROPERTIES ({prop_sql})")
         created.append(name)
     return created
 
@@ -113,21 +135,20 @@ def open_declared_table(spark: SparkSession, name: str):
     """A writer for declared table ``name``: a ``LogTable`` or a ``KeyedTable`` by its kind.
 
     The writer refuses what the kind does not allow (upserts and deletes on a log table,
-    appends on a keyed one) and writes below the table's location. The catalog entry of a keyed
-    table shows its stored writes; ``KeyedTable.create_view`` gives SQL its live rows. A table
-    with more than one key column is refused.
+    appends on a keyed one) and writes below the table's location; SQL on the table then shows
+    what was written.
     """
     from pyspark.sql import types as T
 
     from keelson.sources.tables import KeyedTable, LogTable
 
     props = table_properties(spark, name)
-    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    keyed = props.get("keelson.kind") == "keyed"
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}{'_writes' if keyed else ''}").collect()
     location = next(r["data_type"] for r in detail if r["col_name"] == "Location")
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in spark.table(name).schema.fields])
-    if props.get("keelson.kind") == "keyed":
-        key = props["keelson.key"]
-        if "," in key:
-            raise ValueError(f"{name} has several key columns ({key}); keyed tables take one")
-        return KeyedTable(spark, location, schema, key=key, buckets=int(props.get("keelson.buckets", "1")))
+    if keyed:
+        table = KeyedTable(spark, location, schema, key=props["keelson.key"].split(","), buckets=int(props.get("keelson.buckets", "1")))
+        table.catalog_name = f"{name}_writes"
+        return table
     return LogTable(spark, location, schema)

@@ -11,13 +11,14 @@ upserts and deletes are new rows, and readers resolve the current state (see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.schema import APPEND, BATCH, DELETE, OP, SEQ, TS, UPSERT, VERSION
+from keelson.schema import APPEND, BATCH, DELETE, OP, SEQ, TS, UPSERT, VERSION, key_columns
 
 
 def table_path(folder: str, name: str) -> str:
@@ -59,20 +60,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in (fs.listStatus(hpath) if fs.exists(hpath) else []) if status.isDirectory()]
+
+
 # ---------------------------------------------------------------------------------------
 # What a table accepts
 # ---------------------------------------------------------------------------------------
 
 
-def is_valid_write(key: str = "id") -> Column:
+def is_valid_write(key: str | Sequence[str] = "id") -> Column:
     """A keyed-table write is valid when ``_op`` is exactly UPSERT or DELETE and the key is set.
 
     Case and white space count: ``upsert`` and `` DELETE`` are refused.
     """
-    return F.col(OP).isin(UPSERT, DELETE) & F.col(key).isNotNull()
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in key_columns(key)], F.col(OP).isin(UPSERT, DELETE))
 
 
-def valid_writes(writes: DataFrame, key: str = "id", dedupe: bool = True) -> DataFrame:
+def valid_writes(writes: DataFrame, key: str | Sequence[str] = "id", dedupe: bool = True) -> DataFrame:
     """The writes a keyed table applies, each once.
 
     Rows equal in ``(key, _version, _seq)`` are copies of one write (a replayed batch).
@@ -81,7 +89,7 @@ def valid_writes(writes: DataFrame, key: str = "id", dedupe: bool = True) -> Dat
     the consumer is indifferent to copies (for example a last-write-per-key aggregate).
     """
     valid = writes.where(is_valid_write(key))
-    return valid.dropDuplicates([key, VERSION, SEQ]) if dedupe else valid
+    return valid.dropDuplicates([*key_columns(key), VERSION, SEQ]) if dedupe else valid
 
 
 def accepted_appends(rows: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -163,24 +171,29 @@ class KeyedTable:
 
     Each call to :meth:`upsert` or :meth:`delete` is one write batch with the next
     ``_version``; rows of one batch are ordered by ``_seq``. Stored writes are partitioned
-    by ``_version`` so readers that start from a version skip older files. With
+    by ``_version`` so readers that start from a version skip older files. The key may have
+    several columns. :meth:`compact` saves the last write of every key as a base, which
+    :meth:`last_writes` and :meth:`live_rows` find by themselves: they read no older writes. With
     ``group_by_bucket`` (the default) each task writes its rows grouped by bucket of the key;
     turning it off changes only the file layout.
     """
 
     kind = "keyed"
 
-    def __init__(self, spark: SparkSession, location: str, record: T.StructType, key: str = "id",
+    def __init__(self, spark: SparkSession, location: str, record: T.StructType, key: str | Sequence[str] = "id",
                  base: DataFrame | None = None, buckets: int = 4, group_by_bucket: bool = True):
         self.spark = spark
         self.location = location
         self.record = record
-        self.key = key
+        self.keys = key_columns(key)
+        self.key = self.keys[0] if len(self.keys) == 1 else self.keys
         self.base = base
         self.buckets = buckets
         self.group_by_bucket = group_by_bucket
         self._base_max: int | None = None
         self._view: str | None = None
+        #: Catalog table of the stored writes, if it has one; told of each new version.
+        self.catalog_name: str | None = None
 
     # reading -------------------------------------------------------------------------
     def own_writes(self) -> DataFrame | None:
@@ -204,12 +217,41 @@ class KeyedTable:
 
         The view follows later writes made through this object; call again to see others'.
         """
-        from keelson.operators.snapshot import snapshot
-
-        payload = [c for c in self.record.names if c != self.key]
-        snapshot(self.writes(), self.key, payload).select(*self.record.names).createOrReplaceTempView(name)
+        self.live_rows().createOrReplaceTempView(name)
         self._view = name
 
+    def compact(self, version: int | None = None) -> int:
+        """Save the last write of every key, deleted ones included, as of ``version`` (the last one) as a base."""
+        version = self.last_version() if version is None else version
+        if version not in self._bases():
+            self.last_writes(version).write.mode("append").parquet(self._base_path(version))
+        return version
+
+    def _base_path(self, version: int) -> str:
+        return f"{self.location.rstrip('/')}-bases/{version:012d}"
+
+    def _bases(self) -> list[int]:
+        """Versions of the bases that were saved whole."""
+        folder = f"{self.location.rstrip('/')}-bases"
+        return [int(name) for name in folders(self.spark, folder) if path_exists(self.spark, f"{folder}/{name}/_SUCCESS")]
+
+    def last_writes(self, upto: int | None = None) -> DataFrame:
+        """Last valid write of every key, deleted ones included, as of version ``upto``: the record, ``_op`` and position."""
+        from keelson.operators.snapshot import last_writes
+
+        found = max((v for v in self._bases() if upto is None or v <= upto), default=None)
+        writes = self.writes()
+        if upto is not None:
+            writes = writes.where(F.col(VERSION) <= upto)
+        if found is not None:
+            saved = self.spark.read.schema(self._write_schema()).parquet(self._base_path(found))
+            writes = writes.where(F.col(VERSION) > found).unionByName(saved, allowMissingColumns=True)
+        return last_writes(valid_writes(writes, self.key, dedupe=False), self.key, (OP, *self.record.names, TS, BATCH))
+
+    def live_rows(self, upto: int | None = None) -> DataFrame:
+        """The table's contents, as of version ``upto``."""
+        return self.last_writes(upto).where(F.col(OP) == UPSERT).select(*self.record.names)
+
     def last_version(self) -> int:
         """Highest ``_version`` written so far (0 for an empty table).
 
@@ -222,17 +264,7 @@ class KeyedTable:
         return max([self._base_max, *self._own_versions()])
 
     def _own_versions(self) -> list[int]:
-        if not path_exists(self.spark, self.location):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.location)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        versions = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{VERSION}="):
-                versions.append(int(name.split("=", 1)[1]))
-        return versions
+        return [int(name.split("=", 1)[1]) for name in folders(self.spark, self.location) if name.startswith(f"{VERSION}=")]
 
     # writing -------------------------------------------------------------------------
     def append(self, rows: DataFrame, **_) -> None:
@@ -244,12 +276,12 @@ class KeyedTable:
 
         A null key is refused with an error raised by the job, not silently dropped.
         """
-        checked = rows.withColumn(
-            self.key,
-            F.when(F.col(self.key).isNotNull(), F.col(self.key)).otherwise(
-                F.raise_error(F.lit(f"upsert with a null {self.key}"))
-            ).cast(self.record[self.key].dataType),
-        )
+        checked = rows.withColumns({
+            c: F.when(F.col(c).isNotNull(), F.col(c)).otherwise(
+                F.raise_error(F.lit(f"upsert with a null {c}"))
+            ).cast(self.record[c].dataType)
+            for c in self.keys
+        })
         return self._write(checked, F.lit(UPSERT), version, seq, batch)
 
     def delete(self, keys: DataFrame, version: int | None = None, seq: Column | None = None,
@@ -265,7 +297,7 @@ class KeyedTable:
     def write_ops(self, rows: DataFrame, version: int | None = None, seq: Column | None = None,
                   batch: str | None = None) -> int:
         """Write rows that already carry their ``_op`` (UPSERT or DELETE) as one batch."""
-        bad = ~F.col(OP).isin(UPSERT, DELETE) | F.col(self.key).isNull()
+        bad = ~F.coalesce(is_valid_write(self.key), F.lit(False))
         checked = rows.withColumn(
             OP, F.when(bad, F.raise_error(F.lit("keyed write needs UPSERT or DELETE and a key"))).otherwise(F.col(OP))
         )
@@ -285,13 +317,14 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, op: Column, version: int | None, seq: Column | None,
                batch: str | None) -> int:
+        from keelson.functions.projection import conform_for_sink
+
         if version is None:
             version = self.last_version() + 1
         if seq is None:
             seq = F.col(SEQ) if SEQ in rows.columns else F.lit(0)
-        out = rows.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.record.fields],
-            op.alias(OP),
+        out = conform_for_sink(
+            rows, self.record, op,
             seq.cast("long").alias(SEQ),
             F.current_timestamp().alias(TS),
             F.lit(batch or f"v{version}").alias(BATCH),
@@ -299,9 +332,11 @@ class KeyedTable:
         )
         if self.group_by_bucket:
             # Rows of one bucket sit together in each written file; no data moves between tasks.
-            bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
-            out = out.sortWithinPartitions(bucket, self.key)
+            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+            out = out.sortWithinPartitions(bucket, *self.keys)
         out.write.mode("append").partitionBy(VERSION).parquet(self.location)
         if self._view is not None:
             self.create_view(self._view)
+        if self.catalog_name is not None:
+            self.spark.catalog.recoverPartitions(self.catalog_name)
         return version

@@ -5,9 +5,11 @@ import warnings
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keelson.functions.projection import conform_positional, print_rows, project_fields, project_tombstone, tap
+from keelson.functions.projection import conform_for_sink, conform_positional, print_rows, project_fields, project_tombstone, tap
 from keelson.functions.scalar import now_ms, render_person
 from keelson.functions.udf import process_rows
 from keelson.schema import PERSON_OUT
@@ -101,9 +103,17 @@ def test_tap_and_print_pass_rows_through(spark, tmp_path):
         with open(printed, "a") as f:
             f.write("\n".join(lines) + "\n")
 
-    out = tap(print_rows(df, F.col("s"), "lbl", write), "seen")
+    seen = Observation("seen")
+    out = tap(print_rows(df, F.col("s"), "lbl", write), seen)
     assert sorted(r["id"] for r in out.collect()) == [0, 1, 2, 3, 4]
     assert sorted(printed.read_text().split("\n")[:-1]) == [f"lbl> {i}" for i in range(5)]
+    assert seen.get == {"rows": 5}
+
+
+def test_rows_are_laid_out_for_their_target(spark):
+    target = T.StructType.fromDDL("b int, a string")
+    out = conform_for_sink(spark.createDataFrame([("7", 1, 2)], "b string, c int, a int"), target, F.lit("UPSERT"), F.lit(3).alias("_version"))
+    assert out.columns == ["b", "a", "_op", "_version"] and tuple(out.first()) == (7, "2", "UPSERT", 3)
 
 
 def test_process_rows_emits_zero_or_more(spark):

@@ -2,6 +2,8 @@
 
 import logging
 
+from pyspark.sql import functions as F
+
 from keelson.plans.jobs import delete_low_scores, job_replicate
 from keelson.schema import PERSON
 from keelson.sources.tables import KeyedTable, read_table, valid_writes
@@ -23,3 +25,16 @@ def test_replication_logs_how_many_rows_it_wrote(spark, sf0_001, caplog):
         job_replicate(spark, sf0_001)
     keys = valid_writes(read_table(spark, sf0_001, "person_writes")).select("id").distinct().count()
     assert [r.getMessage() for r in caplog.records] == [f"job_replicate: {keys} rows written"]
+
+
+def test_a_job_that_fails_first_counts_its_rows_once(spark):
+    from keelson.plans.reports import rows_passed
+
+    runs = []
+
+    def rows():
+        runs.append(1)
+        whole = spark.range(100)
+        return whole.where(F.when(F.col("id") == 99, F.raise_error(F.lit("injected"))).otherwise(True)) if len(runs) < 3 else whole
+
+    assert rows_passed("job", rows, delay_s=0) == 100 and len(runs) == 3

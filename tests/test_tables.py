@@ -86,17 +86,42 @@ def test_view_of_a_declared_keyed_table_has_only_live_rows(spark, sf0_01):
     assert [tuple(r) for r in spark.sql("SELECT * FROM person_now").collect()] == [(1, "c", None, 6.0)]
 
 
-def test_several_key_columns_are_refused(spark):
+def test_sql_on_a_declared_table_with_two_key_columns_shows_live_rows(spark):
     from keelson.sources.catalog import open_declared_table
 
     catalog = spark.createDataFrame(
-        [("pairs", "keyed", ["a", "b"], 2, [("a", "bigint", False), ("b", "bigint", False)], None)],
+        [("pairs", "keyed", ["a", "b"], 2, [("a", "bigint", False), ("c", "string", True), ("b", "date", False)], "it's paired")],
         "table_name string, kind string, key_columns array<string>, bucket_num int, "
         "columns array<struct<name string, type string, nullable boolean>>, comment string",
     )
-    create_declared_tables(spark, catalog, scratch(), database="keelson_pairs")
-    with pytest.raises(ValueError, match="several key columns"):
-        open_declared_table(spark, "keelson_pairs.pairs")
+    location = scratch()
+    for _ in range(2):  # declared again, the table keeps its rows
+        create_declared_tables(spark, catalog, location, database="keelson_pairs")
+        pairs = open_declared_table(spark, "keelson_pairs.pairs")
+        day = lambda rows: spark.createDataFrame(rows, "a bigint, c string, b string").withColumn("b", F.to_date("b"))
+        pairs.upsert(day([(1, "x", "2025-01-01"), (1, "y", "2025-01-02"), (2, "z", "2025-01-01")]))
+        pairs.upsert(day([(1, None, "2025-01-02")]))
+        pairs.delete(day([(2, None, "2025-01-01")]))
+        found = spark.sql("SELECT a, c, day(b) FROM keelson_pairs.pairs ORDER BY b").collect()
+        assert [tuple(r) for r in found] == [(1, "x", 1), (1, None, 2)]
+        assert spark.table("keelson_pairs.pairs").columns == ["a", "c", "b"]
+    with pytest.raises(Exception, match="null b"):
+        pairs.upsert(day([(1, "x", None)]))
+
+
+def test_bases_are_found_and_spare_old_writes(spark):
+    columns = "id bigint, name string, age int, score double"
+    table = KeyedTable(spark, f"{scratch()}/persons", PERSON)
+    for version in range(1, 5):
+        table.upsert(spark.createDataFrame([(version, "a", version, 1.0), (0, "b", version, 2.0)], columns))
+    table.delete(spark.createDataFrame([(2,)], "id bigint"))
+    before = {v: sorted(table.live_rows(v).collect()) for v in (None, 1, 3, 5)}
+    assert table.compact(3) == 3 and table.compact() == 5 == table.compact()
+    table.upsert(spark.createDataFrame([(9, "c", 9, 9.0)], columns))
+    assert {v: sorted(table.live_rows(v).collect()) for v in (1, 3, 5)} == {v: before[v] for v in (1, 3, 5)}
+    assert sorted(table.live_rows().collect()) == sorted(before[None] + [(9, "c", 9, 9.0)])
+    plan = table.live_rows()._jdf.queryExecution().executedPlan().toString()
+    assert "_version#" in plan and "> 5)" in plan  # older versions' folders are not read
 
 
 def test_append_mode_fails_on_a_retraction(spark):
