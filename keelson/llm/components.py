@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from keelson.session import run_folder
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
+def saved(frame: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a frame below the shared folder and read it back: its lineage ends there, and Spark knows its size."""
     folder = run_folder(frame.sparkSession, name)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -22,8 +22,8 @@ LINE = re.compile(rf"(?<=\S\n)(?=[{LETTERS}])")
 #: How a byte-level tokenizer writes a space and letters: byte by byte, those that don't print as the characters from 256 on.
 UNPRINTED = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 WRITTEN = {c: "".join(UNPRINTED.get(byte, chr(byte)) for byte in c.encode()) for c in map(chr, range(32, 256))}
-#: Words whose ids are kept, about 70 MB of them; beyond that only those of the last texts are.
-KEPT = 400_000
+#: Words whose ids are kept, about 100 MB of them; beyond that only those of the last texts are.
+KEPT = 600_000
 
 
 class Encoder:
@@ -47,7 +47,7 @@ class Encoder:
         split = parts["pre_tokenizer"] or {}
         self.by_word = parts["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and not split["add_prefix_space"] and not parts["normalizer"]
         self.known: dict[str, bytes | None] = {}
-        self.rests: dict[str, list[int]] = {}
+        self.rests: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a text."""
@@ -57,18 +57,23 @@ class Encoder:
         """As ``encode``, faster, for a text without spaces but a first one; None if white space ends it."""
         if word and (word[-1].isspace() or word.lstrip(" ")[0].isspace()):
             return None
-        ids = []
+        ids = b""
         for line in LINE.split(word) if "\n" in word else [word]:
             head = HEAD.match(line)
             cut = head.end() if head else 0
-            if cut:
-                ids += [token.id for token in self.model.tokenize("".join([WRITTEN[c] for c in line[:cut]]))]
-            if cut < len(line):
-                rest = self.rests.get(line[cut:])
-                if rest is None:
-                    rest = self.rests[line[cut:]] = self.tokenizer.encode(line[cut:], add_special_tokens=False).ids
-                ids += rest
-        return array("I", ids).tobytes()
+            letters, rest = line[:cut], line[cut:]
+            if letters:
+                own = self.known.get(letters)
+                if own is None:
+                    found = self.model.tokenize("".join([WRITTEN[c] for c in letters]))
+                    own = self.known[letters] = array("I", [token.id for token in found]).tobytes()
+                ids += own
+            if rest:
+                own = self.rests.get(rest)
+                if own is None:
+                    own = self.rests[rest] = self.encode(rest)
+                ids += own
+        return ids
 
     def texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""

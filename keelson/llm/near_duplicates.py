@@ -234,19 +234,24 @@ def across_groups(sets: DataFrame, percent: int) -> DataFrame:
     return met.select(F.greatest("doc.id", "other.id").alias("a"), F.least("doc.id", "other.id").alias("b")).distinct()
 
 
-def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Leave out most rows whose ``id`` is not in ``ids``, without a shuffle.
+def marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``_maybe`` to rows: false for most whose ``id`` is not in ``ids``, true for all others; without a shuffle.
 
-    The ids set bits of a bitmap of ``FILTER_BITS``, 8 MB however many there are; rows whose
-    bit isn't set are left out. The fuller the bitmap, the more others stay.
+    The ids set bits of a bitmap of ``FILTER_BITS``, 8 MB however many there are. The fuller
+    the bitmap, the more others are marked too.
     """
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     marks = ids.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))
     marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_marks"))
-    found = rows.withColumn("_bit", bit).join(F.broadcast(marks), F.bitmap_bucket_number("_bit") == F.col("_bucket"))
+    found = rows.withColumn("_bit", bit).join(F.broadcast(marks), F.bitmap_bucket_number("_bit") == F.col("_bucket"), "left")
     place = F.bitmap_bit_position("_bit")
     byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return found.filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+    return found.select(*rows.columns, F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("_maybe"))
+
+
+def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out most rows whose ``id`` is not in ``ids``."""
+    return marked(rows, ids).filter("_maybe").drop("_maybe")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -271,7 +276,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
 
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     encode = column_function(lambda texts: pa.array([own.tobytes() for own in shingle_sets(texts, words)], pa.binary()), "binary")
-    texts = probably_in(docs.select(F.col("doc_id").alias("id"), "text"), wanted).join(wanted, "id").dropDuplicates(["id"])
+    texts = probably_in(docs.select(F.col("doc_id").alias("id"), "text"), wanted)
+    repeated = saved(sketched.groupBy("id").count().filter("count > 1").select("id"), "repeated")
+    if not repeated.isEmpty():  # only these texts are shuffled
+        texts = texts.join(repeated, "id", "left_anti").union(texts.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
     sets = saved(texts.select("id", encode("text").alias("set")), "sets")
 
     # First each document's most similar candidate, then all pairs that would still join two groups.
@@ -301,6 +309,9 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75)
     """One document of each group of near duplicates: that with the smallest ``doc_id``, and one row of it."""
     found = near_duplicates(docs, words, percent).filter("doc_id is not null")
     ids = saved(found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "kept")
-    left = docs.join(ids.filter("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(ids.filter("kept and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.unionByName(repeated).select(docs.columns)
+    rows = marked(docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("_doc")), ids.filter("not kept or rows > 1").select(F.col("doc_id").alias("id")))
+    # Only texts whose id is repeated, and few others, need to meet the exact list.
+    kept = ids.filter("kept").select(F.col("doc_id").alias("id"), "rows")
+    listed = probably_in(rows.filter("_maybe").drop("_maybe"), kept.select("id")).join(kept, "id")
+    left = rows.filter("not _maybe").select("_doc").union(listed.filter("rows = 1").select("_doc"))
+    return left.union(listed.filter("rows > 1").dropDuplicates(["id"]).select("_doc")).select("_doc.*")

@@ -132,7 +132,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int) ->
             encoders.append(Encoder(description.value))
         return pa.array([np.append(ids, np.uint32(end)).astype(kind).tobytes() for ids in encoders[0].texts(texts)], pa.binary())
 
-    tokens = saved(docs.select("doc_id", F.xxhash64("text").alias("tie"), column_function(encode, "binary")("text").alias("ids")), "tokens")
+    tokens = saved(docs.select("doc_id", F.xxhash64("text").alias("tie"), column_function(encode, "binary")("text").alias("ids")), "tokens", "zstd")
     by_rank = ranked_ids(tokens, kind)
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
