@@ -161,19 +161,20 @@ PROJECT_FIELDS_SQL = (
 )
 
 
-def project_fields_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The *full* scan from the saved cut with only id, name and score requested.
+def projected_persons(writes: DataFrame, cut: int) -> DataFrame:
+    """Snapshot at ``cut`` and later changes as records with only id, name and score.
 
     Keyed state is resolved first (on key, op and position), then the record is projected;
     the unrequested ``age`` is never read from storage.
     """
-    cut = saved_cut(spark, folder, "scan_full")
-    writes = read_table(spark, folder, "person_writes")
     payload = [c for c in PROJECT_FIELDS_REQUEST if c != "id"]
-    changes = cl.scan_full(writes, cut, payload=payload)
-    projected = project_fields(changes, PROJECT_FIELDS_REQUEST, PERSON_OUT)
-    line = render_person(age=F.lit(None).cast("int"))
-    return _printed(projected, line, "project_fields")
+    return project_fields(cl.scan_full(writes, cut, payload=payload), PROJECT_FIELDS_REQUEST, PERSON_OUT)
+
+
+def project_fields_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The *full* scan from the saved cut with only id, name and score requested, printed."""
+    projected = projected_persons(read_table(spark, folder, "person_writes"), saved_cut(spark, folder, "scan_full"))
+    return _printed(projected, render_person(age=F.lit(None).cast("int")), "project_fields")
 
 
 CHANGELOG_COUNTS_SQL = f"""

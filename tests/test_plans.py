@@ -11,7 +11,7 @@ def plan(df):
 
 
 def test_projection_reads_only_needed_columns(spark, sf0_01):
-    text = plan(scans.project_fields_scan(spark, sf0_01))
+    text = plan(scans.projected_persons(read_table(spark, sf0_01, "person_writes"), 15))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("age" not in line.split("ReadSchema")[1] for line in schemas)
 
