@@ -30,6 +30,8 @@ SIZE, OWN = 64, 4
 REGION = 8
 #: How many of a large region's most typical documents are compared with all of it.
 TYPICAL = 3
+#: A shingle that more documents of a crowd hold first has them compared with one of them before they meet.
+HEAVY = 32
 #: Bits of a shingle's hash that tell its place in the table of how common shingles are.
 COMMON_BITS = 19
 #: Bits of the filter that spares texts without candidates a shuffle.
@@ -196,12 +198,13 @@ def common_shingles(sets: DataFrame) -> np.ndarray:
     return total
 
 
-def across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents of different ``group`` whose sets can share ``percent`` hundredths of their union.
+def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, so many that sets sharing ``percent`` hundredths of their union share one of them.
 
     With the shingles of all sets in one order, the first that two such sets share is among
-    the first few of both, and where it stands limits how many more they can share. With rare
-    shingles first, what many documents share comes too late to pair them. The order only
+    the first few of both, and where it stands limits how many more they can share: ``most``
+    is the size of the largest set that is similar enough if all from here on is shared. With
+    rare shingles first, what many documents share comes too late to pair them. The order only
     has to be the same for all sets, so rough counts do.
     """
     common = common_shingles(sets)
@@ -216,21 +219,47 @@ def across_groups(sets: DataFrame, percent: int) -> DataFrame:
                     size = len(own)
                     count = size + 1 - -(-percent * size // 100)
                     shingles.append(own[np.lexsort((own, common[own >> np.uint64(64 - COMMON_BITS)]))[:count]].view(np.int64))
-                    # The size of the largest set that is similar enough if all from here on is shared.
                     most.append(((100 + percent) * (size - np.arange(count)) - percent * size) // percent)
                     counts.append(count)
                     sizes.append(size)
                 rows = np.repeat(np.arange(len(part)), counts)
-                columns = {"shingle": np.concatenate(shingles), "id": part["id"].take(pa.array(rows)), "group": part["group"].take(pa.array(rows))}
+                columns = {"shingle": np.concatenate(shingles), "id": part["id"].take(pa.array(rows))}
                 yield pa.RecordBatch.from_pydict(columns | {"size": np.array(sizes)[rows], "most": np.concatenate(most)})
 
-    rows = saved(sets.select("id", "group", "set").mapInArrow(first, "shingle long, id long, group long, size long, most long"), "shingles")
+    return saved(sets.select("id", "set").mapInArrow(first, "shingle long, id long, size long, most long"), "shingles")
+
+
+def to_leaders(rows: DataFrame) -> DataFrame:
+    """Each document with the smallest one that holds the most widely held of its ``first_shingles``, if held by over ``HEAVY``.
+
+    Where thousands of documents share a template, these few pairs put most of them in one group.
+    """
+    heavy = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("size", "id", "most")).alias("leader"))
+    heavy = saved(heavy.filter(F.col("holders") > HEAVY), "heavy")
+    held = probably_in(rows.select(F.col("shingle").alias("id"), F.struct("id", "size", "most").alias("doc")), heavy.select(F.col("shingle").alias("id")))
+    held = held.join(heavy, F.col("id") == F.col("shingle")).filter("doc.id != leader.id and doc.size <= leader.most and leader.size <= doc.most")
+    led = held.groupBy("doc.id").agg(F.max_by("leader.id", F.struct("holders", "shingle")).alias("leader"))
+    return led.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+
+
+def across_groups(rows: DataFrame) -> DataFrame:
+    """All pairs of documents of different ``group`` that can be similar enough by their ``first_shingles``.
+
+    Holders of a shingle meet by size: a document only meets those at least as large as itself that it
+    can be similar to, and only where such a one of another group exists.
+    """
     shared = rows.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.min("size").alias("_least"), F.max("most").alias("_most"))
     shared = saved(shared.filter("_low < _high and _least <= _most").select(F.col("shingle").alias("id")), "shared")
-    named = rows.select(F.col("shingle").alias("id"), F.struct("id", "group", "size", "most").alias("doc"))
-    left = probably_in(named, shared)
-    right = left.select("id", F.col("doc").alias("other"))
-    met = left.join(right, "id").filter("doc.group > other.group and doc.size <= other.most and other.size <= doc.most")
+    named = probably_in(rows.select(F.col("shingle").alias("id"), F.struct("id", "group", "size", "most").alias("doc")), shared)
+    band = lambda size: F.floor(2 * F.log2(size)).cast("int")
+    larger = named.withColumn("band", band("doc.size"))
+    ranges = larger.groupBy("id", "band").agg(
+        F.min("doc.group").alias("_low"), F.max("doc.group").alias("_high"), F.min("doc.size").alias("_least"), F.max("doc.most").alias("_most")
+    )
+    smaller = named.filter("doc.size <= doc.most").withColumn("band", F.explode(F.sequence(band("doc.size"), band("doc.most"))))
+    smaller = smaller.join(ranges, ["id", "band"]).filter("(_low != doc.group or _high != doc.group) and _least <= doc.most and doc.size <= _most")
+    met = smaller.select("id", "band", "doc").join(larger.select("id", "band", F.col("doc").alias("other")), ["id", "band"])
+    met = met.filter("doc.group != other.group and doc.size <= other.size and other.size <= doc.most and doc.size <= other.most")
     return met.select(F.greatest("doc.id", "other.id").alias("a"), F.least("doc.id", "other.id").alias("b")).distinct()
 
 
@@ -294,9 +323,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     links = saved(links.union(confirmed(rest, sets, percent)), "links")
 
     # Last, what the forest can have missed where many documents are alike.
+    rows = first_shingles(sets.join(crowded, "id", "left_semi"), percent)
+    led = saved(to_leaders(rows), "led")
+    if not led.isEmpty():
+        links = saved(links.union(confirmed(led, sets, percent)), "links")
     groups = connected_components(links)
-    crowd = sets.join(crowded, "id").join(groups, F.col("id") == F.col("node"), "left").select("id", "set", F.coalesce("component", "id").alias("group"))
-    groups = connected_components(links.union(confirmed(across_groups(crowd, percent), sets, percent)))
+    grouped = rows.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+    missed = confirmed(across_groups(saved(grouped.select(*rows.columns, "group"), "grouped")), sets, percent)
+    groups = connected_components(links.union(missed))
 
     members = classes.join(groups, F.col("first") == F.col("node"), "left").select("print", F.coalesce("component", "first").alias("component_id"))
     found = sketched.join(members, "print", "left")
