@@ -84,3 +84,34 @@ def periods(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_
         key, *payload, F.col(VERSION).alias("from_version"), F.col(SEQ).alias("from_seq"),
         F.col(f"_end.{VERSION}").alias("to_version"), F.col(f"_end.{SEQ}").alias("to_seq"),
     )
+
+
+def population(writes: DataFrame, span: int, key: str = "id", value: str = "score") -> DataFrame:
+    """How many keys a keyed table held at the end of each period of ``span`` write batches.
+
+    Returns, for every period with a valid write, its number ``period`` (batches 1 to ``span`` are
+    period 0), the live keys at its end (``live``), those that had ``arrived`` and ``departed`` since it
+    began, and the ``mean`` of the live keys' finite values (null if there are none). A key sends one
+    row for each period in which it was written, however often; each live row is then counted in the
+    periods that it lasted, before anything is shuffled.
+    """
+    period = F.expr(f"({VERSION} - 1) div {int(span)}")
+    valid = valid_writes(writes, key, dedupe=False)
+    final = valid.agg(F.max(period)).first()[0]
+    ends = valid.groupBy(key, period.alias("_from")).agg(F.max_by(F.struct(OP, value), F.struct(VERSION, SEQ)).alias("_end"))
+    of_key = Window.partitionBy(key).orderBy("_from")
+    live = F.col(f"_end.{OP}") == UPSERT
+    turns = ends.select(
+        "_from", live.alias("_live"), F.coalesce(F.lag(live).over(of_key), F.lit(False)).alias("_was"), F.col(f"_end.{value}").alias("_value"),
+        F.coalesce(F.lead("_from").over(of_key) - 1, F.lit(final)).alias("_to"),
+    )
+    lasted = F.sequence("_from", F.when(F.col("_live"), F.col("_to")).otherwise(F.col("_from")))
+    counted = turns.withColumn("period", F.explode(lasted))
+    starts = F.col("period") == F.col("_from")
+    finite = F.col("_live") & ~F.isnan("_value") & (F.abs("_value") != float("inf"))
+    totals = counted.groupBy("period").agg(
+        F.count_if("_live").alias("live"), F.count_if(starts & F.col("_live") & ~F.col("_was")).alias("arrived"),
+        F.count_if(~F.col("_live") & F.col("_was")).alias("departed"), F.avg(F.when(finite, F.col("_value"))).alias("mean"),
+        F.bool_or(starts).alias("_written"),
+    )
+    return totals.where("_written").drop("_written")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.operators.history import as_of, periods
+from keelson.operators.history import as_of, periods, population
 from keelson.plans.sql import ACCEPTED_LOG_SQL, VALID_WRITES_SQL
 from keelson.sources.tables import read_table
 
@@ -47,3 +48,26 @@ SELECT id, name, age, score, _version AS from_version, _seq AS from_seq, to_vers
 def person_history(spark: SparkSession, folder: str, **split) -> DataFrame:
     """Which values each person of the keyed table had, from when to when."""
     return periods(read_table(spark, folder, "person_writes"), **split)
+
+
+#: Write batches are hourly; the first is that of midnight on this day.
+BATCHES_A_DAY, FIRST_DAY = 24, "2025-06-01"
+JOB_POPULATION_TREND_SQL = f"""
+WITH v AS (SELECT *, (_version - 1) // {BATCHES_A_DAY} AS d FROM ({VALID_WRITES_SQL})),
+days AS (SELECT DISTINCT d FROM v),
+state AS (
+  SELECT days.d, id, arg_max({{'live': _op = 'UPSERT', 'score': score}}, {{'v': _version, 's': _seq}}) AS s
+  FROM days JOIN v ON v.d <= days.d GROUP BY ALL
+),
+turns AS (SELECT d, s.live AS live, s.score AS score, coalesce(lag(s.live) OVER (PARTITION BY id ORDER BY d), false) AS was FROM state)
+SELECT DATE '{FIRST_DAY}' + CAST(d AS INTEGER) AS day, count(*) FILTER (WHERE live) AS persons, count(*) FILTER (WHERE live AND NOT was) AS arrived,
+       count(*) FILTER (WHERE was AND NOT live) AS departed, avg(score) FILTER (WHERE live AND isfinite(score)) AS mean_score
+FROM turns GROUP BY d
+"""
+
+
+def job_population_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day the persons the keyed table held at its end, how many had come and gone, and their mean score."""
+    found = population(read_table(spark, folder, "person_writes"), BATCHES_A_DAY)
+    day = F.date_add(F.lit(FIRST_DAY).cast("date"), F.col("period").cast("int"))
+    return found.select(day.alias("day"), F.col("live").alias("persons"), "arrived", "departed", F.col("mean").alias("mean_score"))

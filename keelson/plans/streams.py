@@ -20,12 +20,13 @@ from keelson.plans.jobs import (
 from keelson.plans.feeds import JOB_REPLICATE_FEED_SQL
 from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_EARLIEST_SQL, SCAN_FULL_SQL, SCAN_LATEST_SQL
 from keelson.plans.sql import ACCEPTED_LOG_SQL, snapshot_sql
-from keelson.schema import CHANGE, PERSON_FEED
+from keelson.schema import APPEND, CHANGE, OP, PERSON_FEED
 from keelson.session import run_folder
 from keelson.sources.catalog import saved_cut
-from keelson.sources.tables import KeyedTable, read_table, stream_table
+from keelson.sources.tables import KeyedTable, is_valid_write, read_table, stream_table
 from keelson.streaming.enrich import read_enriched, start_log_enrichment
 from keelson.streaming.jobs import FEED_PAYLOAD, start_checkpointed_upsert, start_feed_replica
+from keelson.streaming.merge import master_table, read_merged, start_merge
 from keelson.streaming.recovery import run_with_restarts
 from keelson.streaming.scans import read_keyed_scan, start_keyed_scan, start_log_scan
 from keelson.streaming.totals import daily_table, read_score_by_age, start_daily_metrics, start_score_by_age
@@ -183,3 +184,27 @@ def job_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     source = stream_table(spark, folder, "person_log", read_table(spark, folder, "person_log").schema, maxFilesPerTrigger=1000)
     start_daily_metrics(spark, source, f"{run}/person_daily", f"{run}/checkpoint").awaitTermination()
     return daily_table(spark, f"{run}/person_daily").live_rows().select("id", "day", "appends", "mean_score")
+
+
+JOB_MERGE_SOURCES_SQL = """
+WITH w AS (
+  SELECT id, name, age, score, 'person_log' AS source, 0 AS rank, false AS gone, _version, _seq FROM person_log WHERE _op = 'APPEND'
+  UNION ALL SELECT id, name, age, score, 'person_changes', 1, _change = '-D', _version, _seq FROM person_changes WHERE _change IN ('+I', '+U', '-D')
+  UNION ALL SELECT id, name, age, score, 'person_writes', 2, _op = 'DELETE', _version, _seq FROM person_writes WHERE _op IN ('UPSERT', 'DELETE')
+),
+last AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, rank DESC, _seq DESC) AS n FROM w WHERE id IS NOT NULL)
+SELECT id, name, age, score, source, _version, _seq FROM last WHERE n = 1 AND NOT gone
+"""
+
+
+def job_merge_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The person log, the upstream feed and the keyed person table merged into one master table, the latest write winning."""
+    run = run_folder(spark, "job_merge_sources")
+    accepted = {"person_log": F.col(OP) == APPEND, "person_changes": F.col(CHANGE).isNotNull(), "person_writes": is_valid_write()}
+    sources = {
+        name: stream_table(spark, folder, name, read_table(spark, folder, name).schema, maxFilesPerTrigger=1000).where(rows)
+        for name, rows in accepted.items()
+    }
+    master = master_table(spark, f"{run}/person_master")
+    start_merge(sources, master, f"{run}/checkpoint", query_name="job_merge_sources").awaitTermination()
+    return read_merged(master)

@@ -303,6 +303,17 @@ class KeyedTable:
         )
         return self._write(checked, F.col(OP), version, seq, batch)
 
+    def replay(self, writes: DataFrame) -> None:
+        """Write valid writes that carry their own position: they count as if written there in the first place.
+
+        Saved bases that cover a position get the write too, so later readers don't miss it. Replaying
+        the same writes again changes nothing.
+        """
+        rows = writes.select(*self._write_schema().names)
+        for version in self._bases():
+            rows.where(F.col(VERSION) <= version).write.mode("append").parquet(self._base_path(version))
+        self._store(rows)
+
     def _write_schema(self) -> T.StructType:
         return T.StructType(
             list(self.record.fields)
@@ -330,6 +341,10 @@ class KeyedTable:
             F.lit(batch or f"v{version}").alias(BATCH),
             F.lit(version).cast("long").alias(VERSION),
         )
+        self._store(out)
+        return version
+
+    def _store(self, out: DataFrame) -> None:
         if self.group_by_bucket:
             # Rows of one bucket sit together in each written file; no data moves between tasks.
             bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
@@ -339,4 +354,3 @@ class KeyedTable:
             self.create_view(self._view)
         if self.catalog_name is not None:
             self.spark.catalog.recoverPartitions(self.catalog_name)
-        return version

@@ -24,3 +24,10 @@ def test_open_periods_are_the_snapshot(spark, sf0_001):
     assert spark_rows(found.where("to_version is null").select("id", "name", "age", "score")) == spark_rows(snapshot(writes))
     ends = found.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("from_version", "from_seq").alias("starts"), F.count_if(F.col("to_version").isNull()).alias("open"))
     assert ends.where("n <> starts or open > 1").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0_01", "odd"])
+def test_population_trend_matches_its_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    found = history.job_population_trend(spark, folder).withColumn("mean_score", F.round("mean_score", 6))
+    assert_same(found, duck(folder), f"SELECT * REPLACE (round(mean_score, 6) AS mean_score) FROM ({history.JOB_POPULATION_TREND_SQL})")
