@@ -74,6 +74,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_many_documents_with_a_short_template(spark):
+    """Texts made up for the test: a template of 12 words and one more word are alike, with two more only copies are."""
+    template = "one two three four five six seven eight nine ten eleven twelve"
+    texts = [f"{template} x{i}" + f" y{i}" * (i % 2) for i in range(120)] + [f"{template} x7 y7"]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    first = min(found)
+    assert found == {first + i: first + (0 if i % 2 == 0 and i < 120 else 7 if i == 120 else i) for i in range(121)}
+
+
 def test_near_duplicates_among_documents_with_a_large_template(spark):
     rng = random.Random(7)
     words = vocabulary(rng, "abcdefgh", 5000)
