@@ -81,7 +81,7 @@ def job_checkpointed_upsert(spark: SparkSession, folder: str, clock_ms: int | No
     target = shared_target(spark, folder, f"{run}/person_out_writes")
     cut = saved_cut(spark, folder, "job_checkpointed_upsert", 9009)
     history = read_table(spark, folder, "person_writes")
-    source = stream_table(spark, folder, "person_writes", history.schema)
+    source = stream_table(spark, folder, "person_writes", history.schema, maxFilesPerTrigger=1000)
     query = start_checkpointed_upsert(spark, source, history, target, f"{run}/checkpoint", cut, 0.1, clock_ms,
                                       trigger={"availableNow": True})
     query.awaitTermination()
@@ -94,7 +94,7 @@ def job_replicate_feed(spark: SparkSession, folder: str, restarts: int = 3, dela
     run = run_folder(spark, "job_replicate_feed")
     mirror = KeyedTable(spark, f"{run}/person_mirror", PERSON_FEED)
     schema = read_table(spark, folder, "person_changes").schema
-    feed = stream_table(spark, folder, "person_changes", schema)
+    feed = stream_table(spark, folder, "person_changes", schema, maxFilesPerTrigger=1000)
     run_with_restarts(lambda: start_feed_replica(spark, feed, mirror, f"{run}/checkpoint"), restarts, delay_s)
     return snapshot(mirror.writes(), payload=FEED_PAYLOAD)
 
