@@ -162,6 +162,13 @@ def test_search_against_brute_force(spark, search):
     assert search(vectors.limit(0), vectors.limit(0), 10).count() == 0
 
 
+def test_search_broadcasts_no_queries(spark):
+    """Repeated for every shard, even a few queries are too much for one process."""
+    vectors = spark.range(600).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    found = largest_products(vectors, vectors.filter("id % 100 = 0"), 10)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_classifiers_on_held_out_texts():
     rng = random.Random(6)
     one, other = vocabulary(rng, "abcdefghi"), vocabulary(rng, "nopqrstuv")
