@@ -31,6 +31,7 @@ from keelson.operators.snapshot import last_writes
 from keelson.schema import (
     CHANGE,
     DELETED,
+    FROM,
     INSERT,
     OP,
     PERSON_PAYLOAD,
@@ -41,6 +42,7 @@ from keelson.schema import (
     UPSERT,
     VERSION,
     TS,
+    write_order,
 )
 from keelson.sources.tables import valid_writes
 
@@ -69,12 +71,13 @@ def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span:
     pushes below unions and below aggregates on the key, so upstream work shrinks to the hot
     keys as well.
     """
+    batch = F.struct(VERSION, FROM) if FROM in rows.columns else F.col(VERSION)
     if only_hot:
         narrowed = rows.join(hot.select(key), on=key, how="left_semi")
-        return narrowed.withColumn("_sv", F.col(VERSION)).withColumn("_ss", F.expr(f"{SEQ} div {int(split_span)}"))
+        return narrowed.withColumn("_sv", batch).withColumn("_ss", F.expr(f"{SEQ} div {int(split_span)}"))
     return (
         rows.join(hot, on=key, how="left")
-        .withColumn("_sv", F.when(F.col("_hot"), F.col(VERSION)))
+        .withColumn("_sv", F.when(F.col("_hot"), batch))
         .withColumn("_ss", F.when(F.col("_hot"), F.expr(f"{SEQ} div {int(split_span)}")))
         .drop("_hot")
     )
@@ -115,8 +118,9 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     row's position with the previous one's inside the window.
     """
     payload = list(payload)
-    carry = [c for c in carry if c not in (key, OP, VERSION, SEQ, *payload)]
-    base = writes.select(key, OP, VERSION, SEQ, *payload, *carry)
+    order = write_order(writes.columns)
+    carry = [c for c in carry if c not in (key, OP, *order, *payload)]
+    base = writes.select(key, OP, *order, *payload, *carry)
 
     hot = hot_keys(base, key, hot_key_rows)
 
@@ -124,22 +128,18 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
         return split_hot_keys(df, hot, key, split_span, only_hot)
 
     split = [key, "_sv", "_ss"]
-    state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload], F.col(VERSION), F.col(SEQ))
+    state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload], F.struct(*order).alias("at"))
     lagged = with_split(base.distinct(), False).withColumn(
-        "_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(VERSION, SEQ))
-    )
-    lagged = lagged.where(
-        F.col("_prev").isNull()
-        | (F.col(f"_prev.{VERSION}") != F.col(VERSION))
-        | (F.col(f"_prev.{SEQ}") != F.col(SEQ))
+        "_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(*order))
     )
+    lagged = lagged.where(F.col("_prev").isNull() | (F.col("_prev.at") != F.struct(*order)))
     # Last write of each split of a hot key, lagged to the split after it. Built from the hot
     # keys' writes only (copies do not change a max_by), so it stays small.
     hot_base = base if hot_writes is None else hot_writes(hot).select(base.columns)
     edges = (
         with_split(hot_base, True)
         .groupBy(*split)
-        .agg(F.max_by(state, F.struct(VERSION, SEQ)).alias("_end"))
+        .agg(F.max_by(state, F.struct(*order)).alias("_end"))
         .withColumn("_edge", F.lag("_end").over(Window.partitionBy(key).orderBy("_sv", "_ss")))
         .select(*split, "_edge")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.changelog import HOT_KEY_ROWS, SPLIT_SPAN, hot_keys
-from keelson.schema import OP, PERSON_PAYLOAD, SEQ, UPSERT, VERSION
+from keelson.schema import FROM, OP, PERSON_PAYLOAD, SEQ, UPSERT, VERSION, write_order
 from keelson.sources.tables import accepted_appends, valid_writes
 
 
@@ -54,9 +54,12 @@ def as_of(log: DataFrame, writes: DataFrame, key: str = "id", payload: Sequence[
     """
     appended = accepted_appends(log).select(key, VERSION, F.lit(1).alias("_side"), SEQ, F.struct(*payload).alias("_row"))
     state = F.struct(OP, *payload, F.col(VERSION).alias("version"))
-    known = valid_writes(writes, key, dedupe=False).select(key, VERSION, F.lit(0).alias("_side"), SEQ, state.alias("_state"))
+    known = valid_writes(writes, key, dedupe=False).select(key, F.lit(0).alias("_side"), *write_order(writes.columns), state.alias("_state"))
+    if FROM in writes.columns:
+        appended = appended.withColumn(FROM, F.lit(0).cast("long"))
     both = appended.unionByName(known, allowMissingColumns=True)
-    seen = with_last_seen(both, F.col("_state"), "_seen", key, (VERSION, "_side", SEQ), **split).where("_side = 1")
+    version, *rest = write_order(both.columns)
+    seen = with_last_seen(both, F.col("_state"), "_seen", key, (version, "_side", *rest), **split).where("_side = 1")
     live = F.when(F.col(f"_seen.{OP}") == UPSERT, F.col("_seen"))
     return seen.select(
         key, *[F.col(f"_row.{c}").alias(c) for c in payload], VERSION, SEQ,
@@ -71,15 +74,16 @@ def periods(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_
     with the next change or DELETE; ``to_version`` and ``to_seq`` are null while it is open.
     Null equals null, NaN equals NaN, 0.0 equals -0.0.
     """
-    valid = valid_writes(writes, key).select(key, OP, VERSION, SEQ, *payload)
-    seen = with_last_seen(valid, F.struct(OP, *payload), "_before", key, **split)
+    order = write_order(writes.columns)
+    valid = valid_writes(writes, key).select(key, OP, *order, *payload)
+    seen = with_last_seen(valid, F.struct(OP, *payload), "_before", key, order, **split)
     live = F.coalesce(F.col(f"_before.{OP}") == UPSERT, F.lit(False))
     same = F.lit(True)
     for c in payload:
         same = same & F.col(c).eqNullSafe(F.col(f"_before.{c}"))
     starts = (F.col(OP) == UPSERT) & ~(live & same)
     turns = seen.where(starts | ((F.col(OP) != UPSERT) & live)).drop("_before")
-    ended = with_last_seen(turns, F.struct(VERSION, SEQ), "_end", key, backwards=True, **split)
+    ended = with_last_seen(turns, F.struct(VERSION, SEQ), "_end", key, order, backwards=True, **split)
     return ended.where(F.col(OP) == UPSERT).select(
         key, *payload, F.col(VERSION).alias("from_version"), F.col(SEQ).alias("from_seq"),
         F.col(f"_end.{VERSION}").alias("to_version"), F.col(f"_end.{SEQ}").alias("to_seq"),
@@ -98,7 +102,7 @@ def population(writes: DataFrame, span: int, key: str = "id", value: str = "scor
     period = F.expr(f"({VERSION} - 1) div {int(span)}")
     valid = valid_writes(writes, key, dedupe=False)
     final = valid.agg(F.max(period)).first()[0]
-    ends = valid.groupBy(key, period.alias("_from")).agg(F.max_by(F.struct(OP, value), F.struct(VERSION, SEQ)).alias("_end"))
+    ends = valid.groupBy(key, period.alias("_from")).agg(F.max_by(F.struct(OP, value), F.struct(*write_order(writes.columns))).alias("_end"))
     of_key = Window.partitionBy(key).orderBy("_from")
     live = F.col(f"_end.{OP}") == UPSERT
     turns = ends.select(

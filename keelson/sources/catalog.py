@@ -70,7 +70,7 @@ def column_ddl(columns) -> str:
 
 
 #: What a stored write has besides its record, as DDL.
-WRITE_COLUMNS = "_op STRING, _seq BIGINT, _ts TIMESTAMP, _batch STRING, _version BIGINT"
+WRITE_COLUMNS = "_op STRING, _from BIGINT, _seq BIGINT, _ts TIMESTAMP, _batch STRING, _version BIGINT"
 
 
 def live_rows_sql(name: str, declaration) -> str:
@@ -81,7 +81,7 @@ def live_rows_sql(name: str, declaration) -> str:
     set_keys = " AND ".join(f"{c} IS NOT NULL" for c in keys)
     return f"""
 SELECT {', '.join(c if c in keys else f'_last.{c}' for c in columns)} FROM (
-  SELECT {', '.join(keys)}, max_by(struct({', '.join(['_op', *rest])}), struct(_version, _seq)) AS _last
+  SELECT {', '.join(keys)}, max_by(struct({', '.join(['_op', *rest])}), struct(_version, coalesce(_from, 0), _seq)) AS _last
   FROM {name}_writes WHERE _op IN ('UPSERT', 'DELETE') AND {set_keys} GROUP BY {', '.join(keys)}
 ) WHERE _last._op = 'UPSERT'"""
 

@@ -18,6 +18,7 @@ from keelson.streaming.recovery import batch_clock, run_with_restarts, saved_sta
 from keelson.streaming.scans import read_keyed_scan, start_keyed_scan
 from keelson.streaming.sinks import append_new_positions
 from tests.compare import spark_rows
+from tests.people import WRITE_SCHEMA
 
 CHANGE_COLS = ["_change", "id", "name", "age", "score", "_version", "_seq"]
 
@@ -77,6 +78,25 @@ def test_upserts_do_not_depend_on_the_order_of_files(spark, sf0_001, cut):
     assert run(8, 2) == run(1, 1)
 
 
+def far_apart(spark, tail, schema):
+    """Three made-up writes of key 1, two of them with the largest ``_seq``, in a file each."""
+    tmp = scratch()
+    top = (1 << 63) - 1
+    for i, (name, version, seq) in enumerate([("last", 3, 0), ("first", 1, top), ("middle", 2, top)]):
+        spark.createDataFrame([(1, name, 1, 1.0, *tail, version, seq)], schema).write.parquet(f"{tmp}/src/part={i}")
+    return tmp, spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/src/part=*")
+
+
+def test_batched_upsert_takes_any_position(spark):
+    tmp, source = far_apart(spark, ("UPSERT",), WRITE_SCHEMA)
+    target = KeyedTable(spark, f"{tmp}/target", PERSON_OUT)
+    start_checkpointed_upsert(spark, source, None, target, f"{tmp}/ck", None, 0.5, 5, trigger={"availableNow": True}).awaitTermination()
+    assert [tuple(r) for r in target.live_rows().collect()] == [(1, "last", 1, 1.5, 5)]
+    for hot in (10, 1):
+        changes = cl.changelog(target.writes(), payload=("name",), hot_key_rows=hot).collect()
+        assert {(r._change, r.name) for r in changes} == {("+I", "first"), ("-U", "first"), ("+U", "middle"), ("-U", "middle"), ("+U", "last")}
+
+
 def test_feed_replica_does_not_depend_on_the_order_of_files(spark, sf0_001):
     feed = read_table(spark, sf0_001, "person_changes")
 
