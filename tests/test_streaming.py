@@ -97,6 +97,15 @@ def test_batched_upsert_takes_any_position(spark):
         assert {(r._change, r.name) for r in changes} == {("+I", "first"), ("-U", "first"), ("+U", "middle"), ("-U", "middle"), ("+U", "last")}
 
 
+def test_checkpointed_upsert_takes_any_position_after_its_cut(spark):
+    tmp, source = far_apart(spark, ("UPSERT",), WRITE_SCHEMA)
+    history = spark.read.schema(WRITE_SCHEMA).parquet(f"{tmp}/src/part=*")
+    target = KeyedTable(spark, f"{tmp}/target", PERSON_OUT)
+    start_checkpointed_upsert(spark, source, history, target, f"{tmp}/ck", 1, 0.5, 5, trigger={"availableNow": True}).awaitTermination()
+    assert [tuple(r) for r in target.live_rows().collect()] == [(1, "last", 1, 1.5, 5)]
+    assert target.own_writes().where("name = 'first'").count() == 1
+
+
 def test_feed_replica_does_not_depend_on_the_order_of_files(spark, sf0_001):
     feed = read_table(spark, sf0_001, "person_changes")
 
