@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators.apply import net_writes
 from keelson.operators.snapshot import snapshot
-from keelson.schema import APPEND, CHANGE, DELETE, DELETED, INSERT, OP, PERSON, PERSON_PAYLOAD, SEQ, UPDATE_AFTER, UPSERT, VERSION
+from keelson.schema import APPEND, CHANGE, DELETE, DELETED, FROM, INSERT, OP, PERSON, PERSON_PAYLOAD, SEQ, UPDATE_AFTER, UPSERT, VERSION
 from keelson.sources.tables import KeyedTable
 from keelson.streaming.sinks import for_each_batch
 
 MASTER = T.StructType([*PERSON.fields, T.StructField("source", T.StringType())])
-#: Bits of a write's place in the order of all sources: its rank among them, and its ``_seq``.
-RANK_BITS, SEQ_BITS = 3, 40
+#: Lowest bits of a write's ``_from`` in the master table: its source's rank. The bits above are its batch.
+RANK_BITS = 3
 
 
 def effect(columns: list[str]) -> Column:
@@ -38,17 +38,15 @@ def start_merge(sources: Mapping[str, DataFrame], master: KeyedTable, checkpoint
     """
     if len(sources) > 1 << RANK_BITS:
         raise ValueError(f"at most {1 << RANK_BITS} sources can be merged")
-    fits = F.col(SEQ).between(0, (1 << SEQ_BITS) - 1) & F.col(VERSION).between(0, (1 << 63 - RANK_BITS - SEQ_BITS) - 1)
     parts = []
     for rank, (name, rows) in enumerate(sources.items()):
-        place = F.shiftleft(F.col(VERSION), RANK_BITS + SEQ_BITS) + F.lit(rank << SEQ_BITS) + F.col(SEQ)
-        place = F.when(fits, place).otherwise(F.raise_error(F.lit("position out of range")).cast("long"))
-        parts.append(rows.select("id", *PERSON_PAYLOAD, F.lit(name).alias("source"), effect(rows.columns).alias(OP), place.alias("_at")))
+        place = F.col(VERSION) * (1 << RANK_BITS) + rank
+        parts.append(rows.select("id", *PERSON_PAYLOAD, F.lit(name).alias("source"), effect(rows.columns).alias(OP), place.alias(FROM), SEQ))
     merged = reduce(DataFrame.unionByName, parts).where(F.col("id").isNotNull() & F.col(OP).isNotNull())
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        writes = net_writes(batch, columns=(*PERSON_PAYLOAD, "source", "_at"), order=("_at",))
-        master.write_ops(writes.withColumnRenamed("_at", SEQ), version=1, batch=f"{query_name}/{epoch:05d}")
+        writes = net_writes(batch, columns=(*PERSON_PAYLOAD, "source", FROM, SEQ))
+        master.write_ops(writes, version=1, batch=f"{query_name}/{epoch:05d}")
 
     started = merged.writeStream.queryName(query_name).foreachBatch(for_each_batch(handle)).option("checkpointLocation", checkpoint)
     return started.trigger(**(trigger or {"availableNow": True})).start()
@@ -56,9 +54,8 @@ def start_merge(sources: Mapping[str, DataFrame], master: KeyedTable, checkpoint
 
 def read_merged(master: KeyedTable) -> DataFrame:
     """The master table's rows with the source and position of the write that set each."""
-    rows = snapshot(master.writes(), payload=(*PERSON_PAYLOAD, "source"), keep=(SEQ,))
-    version, seq = F.shiftright(F.col(SEQ), RANK_BITS + SEQ_BITS), F.col(SEQ).bitwiseAND(F.lit((1 << SEQ_BITS) - 1))
-    return rows.select("id", *PERSON_PAYLOAD, "source", version.alias(VERSION), seq.alias(SEQ))
+    rows = snapshot(master.writes(), payload=(*PERSON_PAYLOAD, "source"), keep=(FROM, SEQ))
+    return rows.select("id", *PERSON_PAYLOAD, "source", F.shiftright(FROM, RANK_BITS).alias(VERSION), SEQ)
 
 
 def master_table(spark: SparkSession, location: str) -> KeyedTable:

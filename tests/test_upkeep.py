@@ -63,3 +63,14 @@ def test_merging_does_not_depend_on_arrival(spark, tmp_path):
             start_merge(streams, master, str(folder / "checkpoint")).awaitTermination()
         results.append(sorted((r.id, r.source, r._version, r._seq) for r in read_merged(master).collect()))
     assert results == [[(1, "keyed", 2, 1), (2, "log", 3, 1)]] * 2
+
+
+def test_merging_takes_any_position(spark, tmp_path):
+    top = (1 << 63) - 1
+    rows = {"log": [(1, "a", 1, 1.0, "APPEND", 1 << 40, top)], "keyed": [(1, "b", 1, 1.0, "UPSERT", 1 << 40, 0), (2, "c", 1, 1.0, "UPSERT", 7, top)]}
+    for name, batch in rows.items():
+        writes(spark, batch).write.parquet(str(tmp_path / name))
+    master = master_table(spark, str(tmp_path / "master"))
+    streams = {name: spark.readStream.schema(WRITE_SCHEMA).parquet(str(tmp_path / name)) for name in rows}
+    start_merge(streams, master, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted((r.id, r.source, r._version, r._seq) for r in read_merged(master).collect()) == [(1, "keyed", 1 << 40, 0), (2, "keyed", 7, top)]
