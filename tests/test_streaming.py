@@ -106,6 +106,14 @@ def test_checkpointed_upsert_takes_any_position_after_its_cut(spark):
     assert target.own_writes().where("name = 'first'").count() == 1
 
 
+def test_feed_replica_takes_any_position(spark):
+    schema = "id bigint, name string, age int, score double, profile struct<city: string, tier: string, visits: bigint>, tags array<string>, _change string, _version bigint, _seq bigint"
+    tmp, feed = far_apart(spark, (None, None, "+U"), schema)
+    mirror = KeyedTable(spark, f"{tmp}/mirror", PERSON_FEED)
+    start_feed_replica(spark, feed, mirror, f"{tmp}/ck").awaitTermination()
+    assert [r.name for r in mirror.live_rows().collect()] == ["last"]
+
+
 def test_feed_replica_does_not_depend_on_the_order_of_files(spark, sf0_001):
     feed = read_table(spark, sf0_001, "person_changes")
 
