@@ -75,7 +75,7 @@ def periods(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_
     Null equals null, NaN equals NaN, 0.0 equals -0.0.
     """
     order = write_order(writes.columns)
-    valid = valid_writes(writes, key).select(key, OP, *order, *payload)
+    valid = valid_writes(writes, key, dedupe=False).select(key, OP, *order, *payload)  # a copy changes nothing, so it starts and ends no period
     seen = with_last_seen(valid, F.struct(OP, *payload), "_before", key, order, **split)
     live = F.coalesce(F.col(f"_before.{OP}") == UPSERT, F.lit(False))
     same = F.lit(True)

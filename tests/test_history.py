@@ -1,5 +1,7 @@
 """Past rows of the keyed table against SQL, also when most keys count as hot and are cut into pieces."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,3 +33,12 @@ def test_population_trend_matches_its_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     found = history.job_population_trend(spark, folder).withColumn("mean_score", F.round("mean_score", 6))
     assert_same(found, duck(folder), f"SELECT * REPLACE (round(mean_score, 6) AS mean_score) FROM ({history.JOB_POPULATION_TREND_SQL})")
+
+
+def test_rows_of_ordinary_keys_are_not_held_before_the_window(spark, sf0_001):
+    """Dropping copies by an aggregate would keep all rows of a task in memory."""
+    writes = read_table(spark, sf0_001, "person_writes")
+    for found in (periods(writes),):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^]]*name|first\(name", plan)
