@@ -112,10 +112,9 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     columns of the causing write. ``hot_writes(hot)``, when given, returns the writes of the
     keys in ``hot`` (a DataFrame of keys) more cheaply than filtering ``writes``.
 
-    Copies of a write are identical rows, so they are removed with ``distinct``, a hash
-    aggregate that first combines on the map side: a write copied many times is sent once
-    per task. A copy that differs anyway (in a carried column) is dropped by comparing each
-    row's position with the previous one's inside the window.
+    Copies of a write are dropped by comparing each row's position with the previous one's
+    inside the window. Only the writes of hot keys go through ``distinct`` before, which sends a
+    write copied many times once per task: it holds all rows of a task in memory.
     """
     payload = list(payload)
     order = write_order(writes.columns)
@@ -124,21 +123,18 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
 
     hot = hot_keys(base, key, hot_key_rows)
 
-    def with_split(df: DataFrame, only_hot: bool) -> DataFrame:
-        return split_hot_keys(df, hot, key, split_span, only_hot)
-
     split = [key, "_sv", "_ss"]
     state = F.struct(F.col(OP).alias("op"), *[F.col(c) for c in payload], F.struct(*order).alias("at"))
-    lagged = with_split(base.distinct(), False).withColumn(
+    # Built from the hot keys' writes only, so it stays small.
+    hot_base = split_hot_keys(base if hot_writes is None else hot_writes(hot).select(base.columns), hot, key, split_span, only_hot=True)
+    ordinary = base.join(hot, key, "left_anti")
+    lagged = ordinary.unionByName(hot_base.distinct(), allowMissingColumns=True).withColumn(
         "_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(*order))
     )
     lagged = lagged.where(F.col("_prev").isNull() | (F.col("_prev.at") != F.struct(*order)))
-    # Last write of each split of a hot key, lagged to the split after it. Built from the hot
-    # keys' writes only (copies do not change a max_by), so it stays small.
-    hot_base = base if hot_writes is None else hot_writes(hot).select(base.columns)
+    # Last write of each split of a hot key, lagged to the split after it (copies do not change a max_by).
     edges = (
-        with_split(hot_base, True)
-        .groupBy(*split)
+        hot_base.groupBy(*split)
         .agg(F.max_by(state, F.struct(*order)).alias("_end"))
         .withColumn("_edge", F.lag("_end").over(Window.partitionBy(key).orderBy("_sv", "_ss")))
         .select(*split, "_edge")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.operators.changelog import changelog
 from keelson.operators.history import periods
 from keelson.operators.snapshot import snapshot
 from keelson.plans import history
@@ -38,7 +39,7 @@ def test_population_trend_matches_its_sql(spark, request, which):
 def test_rows_of_ordinary_keys_are_not_held_before_the_window(spark, sf0_001):
     """Dropping copies by an aggregate would keep all rows of a task in memory."""
     writes = read_table(spark, sf0_001, "person_writes")
-    for found in (periods(writes),):
+    for found in (changelog(writes), periods(writes)):
         found.collect()
         plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
         assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^]]*name|first\(name", plan)
