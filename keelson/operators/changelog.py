@@ -55,10 +55,20 @@ SPLIT_SPAN = 1_000_000
 def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keys with more than ``hot_key_rows`` rows, marked.
 
-    A map-side-combined count per key. There is at most one such key for every
-    ``hot_key_rows`` rows; Spark chooses how to join them by their measured size.
+    A map-side-combined count per key. There is at most one such key for every ``hot_key_rows``
+    rows, so they are broadcast: a join by key would gather each hot key's rows in one task.
     """
-    return rows.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key, F.lit(True).alias("_hot"))
+    counted = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
+    return F.broadcast(counted.select(key, F.lit(True).alias("_hot")))
+
+
+def dealt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal ``rows`` by ``columns`` over all of the session's shuffle partitions.
+
+    Spark would merge partitions by their compressed size. Writes compress so well that a task
+    could then have to sort many millions of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span: int = SPLIT_SPAN,
@@ -73,7 +83,7 @@ def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span:
     """
     batch = F.struct(VERSION, FROM) if FROM in rows.columns else F.col(VERSION)
     if only_hot:
-        narrowed = rows.join(hot.select(key), on=key, how="left_semi")
+        narrowed = rows.join(hot, on=key, how="left_semi")
         return narrowed.withColumn("_sv", batch).withColumn("_ss", F.expr(f"{SEQ} div {int(split_span)}"))
     return (
         rows.join(hot, on=key, how="left")
@@ -128,9 +138,8 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     # Built from the hot keys' writes only, so it stays small.
     hot_base = split_hot_keys(base if hot_writes is None else hot_writes(hot).select(base.columns), hot, key, split_span, only_hot=True)
     ordinary = base.join(hot, key, "left_anti")
-    lagged = ordinary.unionByName(hot_base.distinct(), allowMissingColumns=True).withColumn(
-        "_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(*order))
-    )
+    once = ordinary.unionByName(hot_base.distinct(), allowMissingColumns=True)
+    lagged = dealt(once, *split).withColumn("_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(*order)))
     lagged = lagged.where(F.col("_prev").isNull() | (F.col("_prev.at") != F.struct(*order)))
     # Last write of each split of a hot key, lagged to the split after it (copies do not change a max_by).
     edges = (
@@ -181,7 +190,7 @@ def changes_between(writes: DataFrame, after: int | None = None, upto: int | Non
         def hot_writes(hot: DataFrame) -> DataFrame:
             # Narrow to the hot keys before the seed aggregate, not after it.
             def narrow(df):
-                return df.join(hot.select(key), on=key, how="left_semi")
+                return df.join(hot, on=key, how="left_semi")
             hot_seed = last_writes(narrow(history), key, columns)
             return narrow(tail).select(seed.columns).unionByName(hot_seed)
 

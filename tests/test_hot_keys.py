@@ -1,11 +1,13 @@
 """The changelog with hot keys split, on whole tables, against the SQL changelog."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.operators import changelog as cl
 from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_RANGE_SQL, SCAN_CHANGELOG_EARLIEST_SQL
 from keelson.sources.tables import read_table
 from tests.compare import assert_same, duck
+from tests.people import writes
 
 
 @pytest.mark.parametrize("hot_key_rows,split_span", [(20, 3), (5, 1)])
@@ -24,3 +26,19 @@ def test_hot_keys_found_are_the_heavy_ones(spark, odd):
     counts = {r["id"]: r["count"] for r in writes.groupBy("id").count().collect()}
     assert hot == {k for k, n in counts.items() if n > 500}
     assert 4242 in hot
+
+
+def tasks_with_rows(found, key):
+    """Number of tasks that hold rows of ``key``."""
+    return found.where(F.col("id") == key).select(F.spark_partition_id()).distinct().count()
+
+
+# Made up for the test: one person written 400 times in 40 batches, among others written once.
+BUSY = [(7, "Busy", 30, float(n), "UPSERT", 1 + n // 10, n) for n in range(400)] + [(n, "Calm", 40, 1.0, "UPSERT", 1, n) for n in range(1000, 1100)]
+
+
+@pytest.mark.parametrize("read", [
+    lambda rows, **split: cl.changelog(rows, payload=(), **split),
+])
+def test_the_changes_of_a_hot_key_are_found_by_several_tasks(spark, read):
+    assert tasks_with_rows(read(writes(spark, BUSY), hot_key_rows=100, split_span=50), 7) > 1
