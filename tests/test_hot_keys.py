@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.functions.udf import process_rows
 from keelson.operators import changelog as cl
 from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_RANGE_SQL, SCAN_CHANGELOG_EARLIEST_SQL
+from keelson.plans.streams import score_events
+from keelson.schema import PERSON
 from keelson.sources.tables import read_table
 from tests.compare import assert_same, duck
 from tests.people import writes
@@ -41,6 +44,7 @@ BUSY = [(7, "Busy", 30, float(n), "UPSERT", 1 + n // 10, n) for n in range(400)]
     lambda rows, **split: cl.changelog(rows, payload=(), **split),
     lambda rows, **split: cl.changelog(rows, **split),
     lambda rows, **split: cl.scan_full(rows, 2, **split),
+    lambda rows, **split: process_rows(cl.changelog(rows, **split), score_events, PERSON),
 ])
 def test_the_changes_of_a_hot_key_are_found_by_several_tasks(spark, read):
     assert tasks_with_rows(read(writes(spark, BUSY), hot_key_rows=100, split_span=50), 7) > 1
