@@ -46,6 +46,7 @@ BUSY = [(7, "Busy", 30, float(n), "UPSERT", 1 + n // 10, n) for n in range(400)]
     lambda rows, **split: cl.scan_full(rows, 2, **split),
     lambda rows, **split: process_rows(cl.changelog(rows, **split), score_events, PERSON),
     lambda rows, **split: cl.scan_latest(rows, 2, payload=(), **split),
+    lambda rows, **split: cl.scan_full(rows, 2, payload=("name", "score"), **split),
 ])
 def test_the_changes_of_a_hot_key_are_found_by_several_tasks(spark, read):
     assert tasks_with_rows(read(writes(spark, BUSY), hot_key_rows=100, split_span=50), 7) > 1
