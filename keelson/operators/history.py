@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.changelog import HOT_KEY_ROWS, SPLIT_SPAN, hot_keys
+from keelson.operators.changelog import HOT_KEY_ROWS, SPLIT_SPAN, dealt, hot_keys
 from keelson.schema import FROM, OP, PERSON_PAYLOAD, SEQ, UPSERT, VERSION, write_order
 from keelson.sources.tables import accepted_appends, valid_writes
 
@@ -37,7 +37,7 @@ def with_last_seen(rows: DataFrame, value: Column, into: str, key: str = "id", o
         sort = [F.col(c).desc() if backwards else F.col(c).asc() for c in columns]
         return Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
 
-    inside = marked.withColumn("_inside", F.last("_value", ignorenulls=True).over(before(order, key, *splits)))
+    inside = dealt(marked, key, *splits).withColumn("_inside", F.last("_value", ignorenulls=True).over(before(order, key, *splits)))
     at = F.when(F.col("_value").isNotNull(), F.struct(*order))
     pieces = marked.where("_hot").groupBy(key, *splits).agg((F.min_by if backwards else F.max_by)("_value", at).alias("_end"))
     pieces = pieces.withColumn("_edge", F.last("_end", ignorenulls=True).over(before(splits, key))).drop("_end")

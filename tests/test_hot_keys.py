@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.udf import process_rows
 from keelson.operators import changelog as cl
+from keelson.operators.history import as_of
 from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_RANGE_SQL, SCAN_CHANGELOG_EARLIEST_SQL
 from keelson.plans.streams import score_events
 from keelson.schema import PERSON
@@ -50,3 +51,11 @@ BUSY = [(7, "Busy", 30, float(n), "UPSERT", 1 + n // 10, n) for n in range(400)]
 ])
 def test_the_changes_of_a_hot_key_are_found_by_several_tasks(spark, read):
     assert tasks_with_rows(read(writes(spark, BUSY), hot_key_rows=100, split_span=50), 7) > 1
+
+
+def test_the_past_of_a_hot_key_is_looked_up_by_several_tasks(spark):
+    rows = writes(spark, BUSY)
+    log = rows.where("id = 7").withColumn("_op", F.lit("APPEND"))
+    found = as_of(log, rows, hot_key_rows=100, split_span=50)
+    assert tasks_with_rows(found, 7) > 1
+    assert {r.person_score for r in found.where("_version = 4").collect()} == {39.0}
