@@ -41,13 +41,23 @@ def stored_by_bucket(rows: DataFrame, location: str, buckets: int, key: str = "i
     return rows.sparkSession.table(name)
 
 
+def read_in_parts(stored: DataFrame, location: str) -> DataFrame:
+    """Read a table stored by bucket at ``location`` file by file instead of bucket by bucket.
+
+    A task then holds a part of one file, however few the buckets and many the writes. Grouping by
+    the key shuffles again, but only one row for each key and task.
+    """
+    return stored.sparkSession.read.schema(stored.schema).parquet(location)
+
+
 def job_person_overview(spark: SparkSession, folder: str) -> DataFrame:
     """State of each person in the keyed table, the shared target and the upstream feed, and how often the log holds them."""
     run = run_folder(spark, "job_person_overview")
     declared = read_table(spark, folder, "table_catalog").where("kind = 'keyed'")
     buckets = {r.table_name: r.bucket_num for r in declared.select("table_name", "bucket_num").collect()}
     source, target, feed = (
-        stored_by_bucket(read_table(spark, folder, name), f"{run}/{name}", buckets[name]) for name in ("person_writes", "person_out_writes", "person_changes")
+        read_in_parts(stored_by_bucket(read_table(spark, folder, name), f"{run}/{name}", buckets[name]), f"{run}/{name}")
+        for name in ("person_writes", "person_out_writes", "person_changes")
     )
     live = last_writes(feed.where((F.col(CHANGE) != UPDATE_BEFORE) & F.col("id").isNotNull()), "id", (CHANGE, "profile")).where(F.col(CHANGE) != DELETED)
     appended = accepted_appends(read_table(spark, folder, "person_log")).where("id is not null")
