@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelson.functions.scalar import as_timestamp
 from keelson.operators import changelog as cl
 from keelson.operators.history import with_last_seen
-from keelson.operators.snapshot import last_writes
+from keelson.operators.snapshot import last_writes, snapshot
 from keelson.schema import APPEND, CHANGE, OP, PERSON, PERSON_PAYLOAD, SEQ, SUB, TS, VERSION
 from keelson.sources.tables import KeyedTable, is_valid_write, valid_writes
 from keelson.streaming.recovery import is_done, mark_done, saved_start
@@ -48,11 +48,12 @@ def follow_changes(batch: DataFrame, state: KeyedTable, changes: KeyedTable, epo
     """Write what the valid writes of micro-batch ``epoch`` change, and each key's last write.
 
     Both go out as version ``epoch`` + 1 and depend on earlier versions only, so a micro-batch
-    that runs again writes the same rows at the same positions.
+    that runs again writes the same rows at the same positions. Copies of a write meet in the
+    order of their key and are dropped there, which takes no shuffle of its own.
     """
     if epoch and epoch % COMPACT_EVERY == 0:
         state.compact(epoch)
-    rows = batch.select("id", *PERSON_PAYLOAD, OP, VERSION, SEQ, TS).dropDuplicates(["id", VERSION, SEQ])
+    rows = batch.select("id", *PERSON_PAYLOAD, OP, VERSION, SEQ, TS)
     keys = rows.select("id").distinct()
     stored = known = state.last_writes(epoch).select(*state.record.names).join(keys, "id", "left_semi").persist()
     last = known.select("id", F.struct("version", "seq").alias("_last"))
@@ -67,8 +68,9 @@ def follow_changes(batch: DataFrame, state: KeyedTable, changes: KeyedTable, epo
         placed = placed.join(held, ["id", VERSION, SEQ], "left_anti")  # nor of any other
     known = known.select("id", *PERSON_PAYLOAD, F.col("op").alias(OP), F.col("version").alias(VERSION), F.col("seq").alias(SEQ), F.col("ts").alias(TS))
     both = known.withColumn("_new", F.lit(False)).unionByName(placed.drop("_last").withColumn("_new", F.lit(True)))
-    before = F.struct(F.col(OP).alias("op"), *PERSON_PAYLOAD, "_new")
+    before = F.struct(F.col(OP).alias("op"), *PERSON_PAYLOAD, "_new", position.alias("at"))
     seen = with_last_seen(both, before, "_before").where(F.col("_new") | F.col("_before._new"))
+    seen = seen.where(F.col("_before").isNull() | (F.col("_before.at") != position))
     found = seen.withColumn("changes", cl.change_rows(F.col("_before"), PERSON_PAYLOAD))
     names = {OP: "op", VERSION: "version", SEQ: "seq", TS: "ts"}
     changes.upsert(found.withColumnsRenamed(names).drop("_new", "_before"), version=epoch + 1, seq=F.lit(0))
@@ -122,9 +124,14 @@ def read_keyed_scan(spark: SparkSession, target: str, checkpoint: str) -> DataFr
     """The changes that a keyed scan has followed so far, from the start position it was first started with.
 
     What one micro-batch changed or corrected is version ``epoch`` + 1 of the table of changes.
+    Only if a source write is there more than once, corrected or written again, are the rows
+    shuffled to find its last one.
     """
     first = saved_start(spark, checkpoint)
-    found = scan_tables(spark, target)[1].live_rows()
+    write = ("id", "version", "seq")
+    found = scan_tables(spark, target)[1].writes()
+    if not found.groupBy(*write).count().where("count > 1").isEmpty():
+        found = snapshot(found, write, ("ts", "changes"))
     if first["start"] == "latest":
         found = found.where(F.col("version") > first["cut"])
     elif first["start"] == "timestamp":

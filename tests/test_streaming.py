@@ -18,7 +18,7 @@ from keelson.streaming.recovery import batch_clock, run_with_restarts, saved_sta
 from keelson.streaming.scans import read_keyed_scan, start_keyed_scan
 from keelson.streaming.sinks import append_new_positions
 from tests.compare import spark_rows
-from tests.people import WRITE_SCHEMA
+from tests.people import SEED, WRITE_SCHEMA, writes
 
 CHANGE_COLS = ["_change", "id", "name", "age", "score", "_version", "_seq"]
 
@@ -63,6 +63,20 @@ def test_changes_follow_scattered_files_and_a_restart(spark, sf0_001):
     assert spark_rows(streamed) == spark_rows(cl.changelog(writes).select(*CHANGE_COLS))
 
 
+@pytest.mark.parametrize("start, cut", [("earliest", None), ("full", 5)])
+def test_changes_written_once_are_read_without_a_shuffle(spark, capsys, start, cut):
+    tmp = scratch()
+    history = writes(spark, SEED * 3).withColumn("_ts", F.lit(0).cast("timestamp"))  # every write three times
+    history.coalesce(1).write.parquet(f"{tmp}/src")
+    source = spark.readStream.schema(history.schema).parquet(f"{tmp}/src")
+    start_keyed_scan(spark, source, history, f"{tmp}/out", f"{tmp}/ck", start, cut=cut).awaitTermination()
+    found = read_keyed_scan(spark, f"{tmp}/out", f"{tmp}/ck").select(*CHANGE_COLS)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    wanted = cl.changelog(history) if cut is None else cl.scan_full(history, cut)
+    assert spark_rows(found) == spark_rows(wanted.select(*CHANGE_COLS))
+
+
 @pytest.mark.parametrize("cut", [None, 360])
 def test_upserts_do_not_depend_on_the_order_of_files(spark, sf0_001, cut):
     history = read_table(spark, sf0_001, "person_writes")
