@@ -107,9 +107,10 @@ def start_keyed_scan(spark: SparkSession, source: DataFrame, history: DataFrame
         if not is_done(spark, marker):
             at_cut = last_writes(valid_writes(history.where(F.col(VERSION) <= first["cut"]), dedupe=False), columns=(OP, *PERSON_PAYLOAD, TS))
             at_cut = at_cut.withColumn("changes", cl.change_rows(F.lit(None).cast(f"struct<op: string, name: string, age: int, score: double>"), PERSON_PAYLOAD))
-            at_cut = at_cut.withColumnsRenamed({OP: "op", VERSION: "version", SEQ: "seq", TS: "ts"})
+            at_cut = at_cut.withColumnsRenamed({OP: "op", VERSION: "version", SEQ: "seq", TS: "ts"}).persist()
             changes.upsert(at_cut, version=0, seq=F.lit(0))
             state.upsert(at_cut, version=0, seq=F.lit(0))
+            at_cut.unpersist()
             mark_done(spark, marker)
     return (
         valid.writeStream.queryName(query_name)
