@@ -21,6 +21,7 @@ split. Any other key takes the ordinary path, with the same result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,8 @@ from keelson.sources.tables import valid_writes
 HOT_KEY_ROWS = 1_000_000
 # Width of one _seq range inside a write batch when a hot key is split.
 SPLIT_SPAN = 1_000_000
+# Rows that a task is given to put in order, about; it holds them in memory.
+TASK_ROWS = 500_000
 
 
 def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -62,13 +65,15 @@ def hot_keys(rows: DataFrame, key: str = "id", hot_key_rows: int = HOT_KEY_ROWS)
     return F.broadcast(counted.select(key, F.lit(True).alias("_hot")))
 
 
-def dealt(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal ``rows`` by ``columns`` over all of the session's shuffle partitions.
+def dealt(rows: DataFrame, *columns: str, expected: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Deal ``rows``, of which there are about ``expected``, by ``columns``: one partition for every ``task_rows``, and
+    no fewer than the session's shuffle partitions.
 
-    Spark would merge partitions by their compressed size. Writes compress so well that a task
-    could then have to sort many millions of them.
+    So a task gets no more rows to sort when a table grows. Spark would also merge partitions by
+    their compressed size, and writes compress so well that many millions could meet in one task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, math.ceil(expected / task_rows)), *columns)
 
 
 def split_hot_keys(rows: DataFrame, hot: DataFrame, key: str = "id", split_span: int = SPLIT_SPAN,
@@ -114,13 +119,15 @@ def change_rows(previous: Column, payload: Sequence[str]) -> Column:
 def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD,
                    carry: Sequence[str] = (), hot_key_rows: int = HOT_KEY_ROWS,
                    split_span: int = SPLIT_SPAN,
-                   hot_writes: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   hot_writes: Callable[[DataFrame], DataFrame] | None = None,
+                   expected: int | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
     """Change rows of valid writes (copies of a write allowed).
 
     Output: ``_change``, key, ``payload`` (the carried row), ``_version`` and ``_seq`` of the
     causing write, ``_sub`` (0, or 1 for the ``+U`` that follows a ``-U``) and ``carry``
     columns of the causing write. ``hot_writes(hot)``, when given, returns the writes of the
-    keys in ``hot`` (a DataFrame of keys) more cheaply than filtering ``writes``.
+    keys in ``hot`` (a DataFrame of keys) more cheaply than filtering ``writes``. ``expected``
+    is about the number of writes, from which the number of tasks follows; without it they are counted.
 
     Copies of a write are dropped by comparing each row's position with the previous one's
     inside the window. Only the writes of hot keys go through ``distinct`` before, which sends a
@@ -139,7 +146,8 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
     hot_base = split_hot_keys(base if hot_writes is None else hot_writes(hot).select(base.columns), hot, key, split_span, only_hot=True)
     ordinary = base.join(hot, key, "left_anti")
     once = ordinary.unionByName(hot_base.distinct(), allowMissingColumns=True)
-    lagged = dealt(once, *split).withColumn("_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(*order)))
+    parts = dealt(once, *split, expected=writes.count() if expected is None else expected, task_rows=task_rows)
+    lagged = parts.withColumn("_prev", F.lag(state).over(Window.partitionBy(*split).orderBy(*order)))
     lagged = lagged.where(F.col("_prev").isNull() | (F.col("_prev.at") != F.struct(*order)))
     # Last write of each split of a hot key, lagged to the split after it (copies do not change a max_by).
     edges = (
@@ -166,14 +174,15 @@ def derive_changes(writes: DataFrame, key: str = "id", payload: Sequence[str] =
 def changes_between(writes: DataFrame, after: int | None = None, upto: int | None = None,
                     key: str = "id", payload: Sequence[str] = PERSON_PAYLOAD, carry: Sequence[str] = (),
                     hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN,
-                    with_snapshot: bool = False) -> DataFrame:
+                    with_snapshot: bool = False, task_rows: int = TASK_ROWS) -> DataFrame:
     """Changes caused by valid writes with ``after < _version <= upto`` (either bound optional).
 
     ``writes`` are raw writes. Previous rows still come from the whole history, but the
     history before ``after`` is read as one *seed* row per key (its last write up to
     ``after``, an aggregate), so the window only sorts one row per key plus the later writes.
     The seed rows' own changes are the snapshot at ``after``, as ``+I`` rows; they are left
-    out unless ``with_snapshot`` is set.
+    out unless ``with_snapshot`` is set. ``writes`` are counted first, which for a stored table
+    reads no rows, only what its files say of themselves.
     """
     valid = valid_writes(writes, key, dedupe=False)
     if upto is not None:
@@ -194,7 +203,7 @@ def changes_between(writes: DataFrame, after: int | None = None, upto: int | Non
             hot_seed = last_writes(narrow(history), key, columns)
             return narrow(tail).select(seed.columns).unionByName(hot_seed)
 
-    changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span, hot_writes)
+    changes = derive_changes(source, key, payload, carry, hot_key_rows, split_span, hot_writes, writes.count(), task_rows)
     if after is not None and not with_snapshot:
         changes = changes.where(F.col(VERSION) > after)
     return changes

@@ -13,17 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.changelog import HOT_KEY_ROWS, SPLIT_SPAN, dealt, hot_keys
+from keelson.operators.changelog import HOT_KEY_ROWS, SPLIT_SPAN, TASK_ROWS, dealt, hot_keys
 from keelson.schema import FROM, OP, PERSON_PAYLOAD, SEQ, UPSERT, VERSION, write_order
 from keelson.sources.tables import accepted_appends, valid_writes
 
 
 def with_last_seen(rows: DataFrame, value: Column, into: str, key: str = "id", order: Sequence[str] = (VERSION, SEQ),
-                   backwards: bool = False, hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN) -> DataFrame:
+                   backwards: bool = False, hot_key_rows: int = HOT_KEY_ROWS, split_span: int = SPLIT_SPAN, *,
+                   expected: int, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add column ``into``: the last ``value`` that is not null among the key's rows before each row.
 
     ``order`` are whole-number columns; ``backwards`` looks at the rows after instead. Rows
-    with a null key see nothing.
+    with a null key see nothing. ``expected`` is about the number of rows, from which the number of tasks follows.
     """
     *first, last = order
     splits = [f"_split{i}" for i in range(len(order))]
@@ -37,7 +38,8 @@ def with_last_seen(rows: DataFrame, value: Column, into: str, key: str = "id", o
         sort = [F.col(c).desc() if backwards else F.col(c).asc() for c in columns]
         return Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
 
-    inside = dealt(marked, key, *splits).withColumn("_inside", F.last("_value", ignorenulls=True).over(before(order, key, *splits)))
+    parts = dealt(marked, key, *splits, expected=expected, task_rows=task_rows)
+    inside = parts.withColumn("_inside", F.last("_value", ignorenulls=True).over(before(order, key, *splits)))
     at = F.when(F.col("_value").isNotNull(), F.struct(*order))
     pieces = marked.where("_hot").groupBy(key, *splits).agg((F.min_by if backwards else F.max_by)("_value", at).alias("_end"))
     pieces = pieces.withColumn("_edge", F.last("_end", ignorenulls=True).over(before(splits, key))).drop("_end")
@@ -59,6 +61,7 @@ def as_of(log: DataFrame, writes: DataFrame, key: str = "id", payload: Sequence[
         appended = appended.withColumn(FROM, F.lit(0).cast("long"))
     both = appended.unionByName(known, allowMissingColumns=True)
     version, *rest = write_order(both.columns)
+    split["expected"] = log.count() + writes.count()
     seen = with_last_seen(both, F.col("_state"), "_seen", key, (version, "_side", *rest), **split).where("_side = 1")
     live = F.when(F.col(f"_seen.{OP}") == UPSERT, F.col("_seen"))
     return seen.select(
@@ -76,6 +79,7 @@ def periods(writes: DataFrame, key: str = "id", payload: Sequence[str] = PERSON_
     """
     order = write_order(writes.columns)
     valid = valid_writes(writes, key, dedupe=False).select(key, OP, *order, *payload)  # a copy changes nothing, so it starts and ends no period
+    split["expected"] = writes.count()
     seen = with_last_seen(valid, F.struct(OP, *payload), "_before", key, order, **split)
     live = F.coalesce(F.col(f"_before.{OP}") == UPSERT, F.lit(False))
     same = F.lit(True)

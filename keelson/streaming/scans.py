@@ -69,7 +69,8 @@ def follow_changes(batch: DataFrame, state: KeyedTable, changes: KeyedTable, epo
     known = known.select("id", *PERSON_PAYLOAD, F.col("op").alias(OP), F.col("version").alias(VERSION), F.col("seq").alias(SEQ), F.col("ts").alias(TS))
     both = known.withColumn("_new", F.lit(False)).unionByName(placed.drop("_last").withColumn("_new", F.lit(True)))
     before = F.struct(F.col(OP).alias("op"), *PERSON_PAYLOAD, "_new", position.alias("at"))
-    seen = with_last_seen(both, before, "_before").where(F.col("_new") | F.col("_before._new"))
+    # At most one known write for each new one, unless some are late.
+    seen = with_last_seen(both, before, "_before", expected=2 * batch.count()).where(F.col("_new") | F.col("_before._new"))
     seen = seen.where(F.col("_before").isNull() | (F.col("_before.at") != position))
     found = seen.withColumn("changes", cl.change_rows(F.col("_before"), PERSON_PAYLOAD))
     names = {OP: "op", VERSION: "version", SEQ: "seq", TS: "ts"}

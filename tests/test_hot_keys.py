@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.udf import process_rows
 from keelson.operators import changelog as cl
-from keelson.operators.history import as_of
+from keelson.operators.history import as_of, periods
 from keelson.plans.scans import CHANGE_COLUMNS, SCAN_CHANGELOG_RANGE_SQL, SCAN_CHANGELOG_EARLIEST_SQL
 from keelson.plans.streams import score_events
 from keelson.schema import PERSON
@@ -59,3 +59,30 @@ def test_the_past_of_a_hot_key_is_looked_up_by_several_tasks(spark):
     found = as_of(log, rows, hot_key_rows=100, split_span=50)
     assert tasks_with_rows(found, 7) > 1
     assert {r.person_score for r in found.where("_version = 4").collect()} == {39.0}
+
+
+def tasks(found):
+    """Number of tasks that hold rows."""
+    return found.select(F.spark_partition_id()).distinct().count()
+
+
+# Made up for the test: 3,000 persons written once.
+MANY = [(n, "Calm", 40, 1.0, "UPSERT", 1 + n % 5, n) for n in range(3000)]
+
+
+@pytest.mark.parametrize("read", [
+    lambda rows, **split: cl.changelog(rows, **split),
+])
+def test_more_writes_are_followed_by_more_tasks(spark, read):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = writes(spark, MANY)
+    assert tasks(read(rows)) <= usual
+    assert tasks(read(rows, task_rows=len(MANY) // (3 * usual))) > 2 * usual
+
+
+def test_more_writes_are_looked_up_by_more_tasks(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = writes(spark, MANY)
+    log = rows.withColumn("_op", F.lit("APPEND"))
+    assert tasks(as_of(log, rows, task_rows=len(MANY) // (3 * usual))) > 2 * usual
+    assert tasks(periods(rows, task_rows=len(MANY) // (3 * usual))) > 2 * usual
